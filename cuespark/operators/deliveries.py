@@ -120,6 +120,32 @@ def quarantined(validation: DataFrame) -> DataFrame:
 LATENESS_BANDS = [(3600, "<1h"), (86400, "1h-1d"), (7 * 86400, "1d-7d")]
 
 
+def merge_versions(spark, versions: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert ``versions`` into the current-version table at ``table_dir``, keyed by path.
+
+    Each merge writes a new ``version=<n>`` folder; readers take the highest
+    committed one, so a failed merge leaves the previous table in place.
+    Rows for paths not in ``versions`` are kept; a path's row is replaced
+    when the incoming current delivery is at least as recent.
+    """
+    from ..sources import fs
+
+    done = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, table_dir)
+            if n.startswith("version=") and fs.is_committed(spark, f"{table_dir}/{n}")]
+    merged = versions
+    if done:
+        old = spark.read.parquet(f"{table_dir}/version={max(done)}")
+        incoming = versions.select("path", F.struct("received_at", "sub_id").alias("_new"))
+        kept = (old.join(incoming, "path", "left")
+                .filter(F.col("_new").isNull() | (F.struct("received_at", "sub_id") > F.col("_new")))
+                .drop("_new"))
+        replaced = versions.join(kept.select("path"), "path", "left_anti")
+        merged = kept.unionByName(replaced)
+    target = f"{table_dir}/version={(max(done) + 1) if done else 0}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def late_deliveries(subtitle_files: DataFrame) -> DataFrame:
     """Deliveries per show and lateness band (``received_at - written_at``)."""
     lag_s = F.unix_micros("received_at") - F.unix_micros("written_at")
