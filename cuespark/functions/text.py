@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
-# Unicode-aware whitespace at either end of a string.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_LEADING_SPACE = r"(?U)^\s+"
+# Characters that count as whitespace when stripping text: ASCII white space,
+# the information separators U+001C..U+001F, NEL, NO-BREAK SPACE and the
+# Unicode space separators and line/paragraph separators.
+WHITESPACE_CLASS = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+_EDGE_SPACE = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
+_LEADING_SPACE = rf"^[{WHITESPACE_CLASS}]+"
 # A token is a maximal run of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # A content word consists of letters only.
@@ -40,19 +39,16 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
 
 
-@pandas_udf(StringType())
-def _nfc(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: s if s is None or unicodedata.is_normalized("NFC", s)
-                     else unicodedata.normalize("NFC", s))
-
-
 def nfc(col: Column) -> Column:
-    """Unicode NFC normalization.
+    """Unicode NFC normalization, inside the JVM.
 
-    Spark has no built-in normalizer, so this runs as an Arrow-batched pandas
-    function; strings that are already NFC pass through the quick check.
+    Spark SQL has no normalization function, but it ships ICU4J, whose static
+    ``Normalizer.compose(text, false)`` is canonical composition (NFC).  It is
+    called through ``java_method``; nulls are passed around it.
     """
-    return _nfc(col)
+    return F.when(col.isNotNull(),
+                  F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
+                                  col, F.lit(False)))
 
 
 def code_points(col: Column) -> Column:

@@ -197,3 +197,175 @@ def current_subtitle_versions(spark: SparkSession, tables_dir: str, out_dir: str
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_deliveries(Tables(spark, tables_dir).subtitle_files)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over views named after the corpus tables.  They restate
+# each query's result in plain SQL (window functions over whole tables), so
+# tests can compare the distributed plans above against an independent
+# single-node evaluation on small data.
+
+# Whitespace stripped from cue text, the same class as functions.text.
+_WS = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+_TIME = r"(\d{2}):(\d{2}):(\d{2}),(\d{3})"
+# A whole SubRip block, consuming its blank-line separator.
+_BLOCK = r"(?s)\d+ *\n" + _TIME + r"\s*-->\s*" + _TIME + r"[^\S\n]*\n.*?(?:\n\n|\z)"
+_BLOCK_HEAD = r"(?s)^\d+ *\n" + _TIME + r"\s*-->\s*" + _TIME + r"[^\S\n]*\n"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def _ms_sql(block: str, first_group: int) -> str:
+    g = first_group
+    parts = [f"CAST(regexp_extract({block}, '{_BLOCK_HEAD}', {g + i}) AS BIGINT)" for i in range(4)]
+    return f"({parts[0]} * 3600000 + {parts[1]} * 60000 + {parts[2]} * 1000 + {parts[3]})"
+
+
+# Current delivery of each path and its load order.
+CURRENT_DELIVERIES_CTE = """
+current_deliveries AS (
+  SELECT sub_id, path, lang, content, received_at,
+         CAST(row_number() OVER (ORDER BY received_at, sub_id) - 1 AS BIGINT) AS batch_seq
+  FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY received_at DESC, sub_id DESC) AS rn
+        FROM subtitle_files)
+  WHERE rn = 1
+)"""
+
+# Cue rows of the current deliveries (the SubRip block rules).
+CURRENT_CUES_CTE = CURRENT_DELIVERIES_CTE + f""",
+_blocks AS (
+  SELECT sub_id, path, lower(lang) AS lang, batch_seq,
+         unnest(b) AS block, CAST(generate_subscripts(b, 1) - 1 AS BIGINT) AS cue_idx
+  FROM (SELECT *, regexp_extract_all(
+          {_strip_sql("replace(regexp_replace(content, '^\\x{FEFF}', ''), chr(13) || chr(10), chr(10))")},
+          '{_BLOCK}', 0) AS b
+        FROM current_deliveries)
+),
+cues AS (
+  SELECT sub_id, path, lang, batch_seq, cue_idx,
+         {_ms_sql("block", 1)} AS start_ms,
+         {_ms_sql("block", 5)} AS end_ms,
+         {_strip_sql(f"regexp_replace(block, '{_BLOCK_HEAD}', '')")} AS text
+  FROM _blocks
+)"""
+
+# Stored subtitle rows with dense ids and resolved ids.
+SUBTITLES_CTE = CURRENT_CUES_CTE + """,
+_offsets AS (
+  SELECT sub_id, coalesce(sum(n) OVER (ORDER BY batch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS off
+  FROM (SELECT sub_id, batch_seq, count(*) AS n FROM cues GROUP BY sub_id, batch_seq)
+),
+_numbered AS (
+  SELECT c.*, CAST(o.off + c.cue_idx + 1 AS BIGINT) AS subtitle_id,
+         regexp_replace(regexp_extract(c.path, '([^/]*)$', 1), '\\.srt$', '') AS stem,
+         c.start_ms / 1000.0 AS starts_at, c.end_ms / 1000.0 AS ends_at
+  FROM cues c JOIN _offsets o USING (sub_id)
+),
+subtitles AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(stem, '[0-9]+') THEN coalesce(TRY_CAST(stem AS BIGINT), 0) ELSE 0 END
+                 AS BIGINT) AS episode_number,
+         max(subtitle_id) OVER (PARTITION BY sub_id, text, start_ms, end_ms) AS resolved_id
+  FROM _numbered
+)"""
+
+# Tokens with their lexicon lemma, content occurrences, lemma ids and links.
+LINKS_CTE = SUBTITLES_CTE + """,
+_lex AS (
+  SELECT lower(lang) AS lex_lang, lower(surface) AS lex_key, lower(min(lemma)) AS lex_lemma,
+         bool_or(is_stop) AS lex_stop
+  FROM lexicon GROUP BY lower(lang), lower(surface)
+),
+_tokens AS (
+  SELECT sub_id, path, lang, batch_seq, cue_idx, resolved_id,
+         unnest(t) AS surface, CAST(generate_subscripts(t, 1) - 1 AS BIGINT) AS token_idx
+  FROM (SELECT *, regexp_extract_all(nfc_normalize(text), '[\\p{L}\\p{N}]+', 0) AS t FROM subtitles)
+),
+lemmatized AS (
+  SELECT t.*, coalesce(l.lex_lemma, lower(t.surface)) AS lemma, coalesce(l.lex_stop, false) AS is_stop,
+         l.lex_lemma IS NOT NULL AS in_lexicon
+  FROM _tokens t LEFT JOIN _lex l ON t.lang = l.lex_lang AND lower(t.surface) = l.lex_key
+),
+content AS (
+  SELECT * FROM lemmatized WHERE regexp_full_match(surface, '\\p{L}+') AND NOT is_stop
+),
+_lemma_first AS (
+  SELECT lemma, min(batch_seq) AS first_batch_seq FROM content GROUP BY lemma
+),
+lemma_ids AS (
+  SELECT lemma, first_batch_seq,
+         CAST(row_number() OVER (ORDER BY first_batch_seq, lemma) AS BIGINT) AS lemma_id
+  FROM _lemma_first
+),
+links AS (
+  SELECT c.resolved_id AS subtitle_id, i.lemma_id, c.lemma, c.sub_id, c.batch_seq, c.cue_idx, c.token_idx
+  FROM content c JOIN lemma_ids i USING (lemma)
+),
+_draws AS (
+  SELECT lemma, subtitle_id, batch_seq,
+         md5(concat_ws('|', '42', lemma, CAST(sub_id AS VARCHAR), CAST(cue_idx AS VARCHAR),
+                       CAST(token_idx AS VARCHAR))) AS draw
+  FROM links
+),
+cards AS (
+  SELECT lemma, arg_min(subtitle_id, draw) AS card_subtitle_id
+  FROM (SELECT *, max(batch_seq) OVER (PARTITION BY lemma) AS last_seq FROM _draws)
+  WHERE batch_seq = last_seq GROUP BY lemma
+),
+lemma_table AS (
+  SELECT i.lemma_id, i.lemma, CAST(count(*) AS BIGINT) AS frequency,
+         CAST(count(DISTINCT l.subtitle_id) AS BIGINT) AS n_cues, CAST(i.first_batch_seq AS BIGINT) AS first_batch_seq,
+         CAST(NULL AS VARCHAR) AS definition, c.card_subtitle_id
+  FROM links l JOIN lemma_ids i USING (lemma) JOIN cards c USING (lemma)
+  GROUP BY i.lemma_id, i.lemma, i.first_batch_seq, c.card_subtitle_id
+)"""
+
+READ_SRT_SQL = "WITH " + CURRENT_CUES_CTE.replace("FROM current_deliveries)", "FROM (SELECT *, 0 AS batch_seq FROM subtitle_files))") + """
+SELECT sub_id, path, lang, cue_idx, start_ms, end_ms, text FROM cues"""
+
+BUILD_SUBTITLES_SQL = "WITH " + SUBTITLES_CTE + """
+SELECT subtitle_id, sub_id, batch_seq, cue_idx, text, episode_number, starts_at, ends_at FROM subtitles"""
+
+RESOLVE_SUBTITLE_IDS_SQL = "WITH " + SUBTITLES_CTE + """
+SELECT subtitle_id, resolved_id FROM subtitles"""
+
+LEMMATIZE_SQL = "WITH " + LINKS_CTE + """
+SELECT sub_id, cue_idx, token_idx, surface, lemma, is_stop FROM lemmatized"""
+
+CONTENT_LEMMAS_SQL = "WITH " + LINKS_CTE + """
+SELECT sub_id, batch_seq, cue_idx, token_idx, surface, lemma FROM content"""
+
+LEMMA_FREQUENCY_SQL = "WITH " + LINKS_CTE + """
+SELECT lemma, CAST(count(*) AS BIGINT) AS frequency FROM content GROUP BY lemma"""
+
+NEW_LEMMAS_SQL = "WITH " + LINKS_CTE + """
+SELECT lemma, CAST(min(batch_seq) AS BIGINT) AS batch_seq, arg_min(sub_id, batch_seq) AS sub_id
+FROM content GROUP BY lemma"""
+
+LINK_LEMMAS_SQL = "WITH " + LINKS_CTE + """
+SELECT subtitle_id, lemma_id, lemma, sub_id, batch_seq, cue_idx, token_idx FROM links"""
+
+PICK_CARD_SUBTITLE_SQL = "WITH " + LINKS_CTE + """
+SELECT lemma, card_subtitle_id FROM cards"""
+
+BUILD_VOCABULARY_INDEX_SQL = "WITH " + LINKS_CTE + """
+SELECT lemma_id, lemma, frequency, n_cues, first_batch_seq, definition, card_subtitle_id FROM lemma_table"""
+
+LEMMAS_OF_CUE_SQL = "WITH " + LINKS_CTE + """
+SELECT subtitle_id, lemma_id, lemma, CAST(count(*) AS BIGINT) AS n_occ FROM links
+GROUP BY subtitle_id, lemma_id, lemma"""
+
+CUES_OF_LEMMA_SQL = "WITH " + LINKS_CTE + """
+SELECT l.lemma, l.subtitle_id, CAST(count(*) AS BIGINT) AS n_occ, s.episode_number, s.starts_at, s.text
+FROM links l JOIN subtitles s USING (subtitle_id)
+GROUP BY l.lemma, l.subtitle_id, s.episode_number, s.starts_at, s.text"""
+
+TOP_LEMMAS_WITH_EXAMPLE_SQL = "WITH " + LINKS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, lemma) AS BIGINT) AS rank, lemma, frequency,
+       s.episode_number, s.starts_at, s.text
+FROM (SELECT * FROM lemma_table ORDER BY frequency DESC, lemma LIMIT 100) t
+LEFT JOIN subtitles s ON s.subtitle_id = t.card_subtitle_id"""
