@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import paths
+from ..functions.text import WHITESPACE_CLASS
 from ..sources.srt import normalize_content, srt_blocks
 from .ranking import dense_rank_by
 
@@ -62,12 +63,14 @@ def current_subtitle_versions(subtitle_files: DataFrame) -> DataFrame:
                     "n_versions", "n_deliveries"))
 
 
-# A maximal run of non-blank lines (a blank line is empty or whitespace only).
-_NON_BLANK_RUN = r"(?mU)^[^\n]*\S[^\n]*(?:\n[^\n]*\S[^\n]*)*"
+# A line holding a character outside the whitespace class; maximal runs of
+# such lines are the blocks of a delivery.
+_NON_BLANK_LINE = rf"[^\n]*[^{WHITESPACE_CLASS}][^\n]*"
+NON_BLANK_RUN = rf"(?m)^{_NON_BLANK_LINE}(?:\n{_NON_BLANK_LINE})*"
 
 
 def _runs(text):
-    return F.size(F.regexp_extract_all(text, F.lit(_NON_BLANK_RUN), 0))
+    return F.regexp_count(text, F.lit(NON_BLANK_RUN))
 
 
 def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:

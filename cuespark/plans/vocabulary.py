@@ -173,32 +173,6 @@ def store_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return index_store.table_counts(spark, out_dir)
 
 
-# ---------------------------------------------------------------- deliveries
-
-def validate_subtitle_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every delivery; write the quarantine table when ``out_dir`` is given."""
-    v = D.validate_deliveries(Tables(spark, tables_dir).subtitle_files)
-    if out_dir is not None:
-        D.quarantined(v).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return v
-
-
-def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.duplicate_deliveries(Tables(spark, tables_dir).subtitle_files)
-
-
-def current_subtitle_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One current version per path; merged into the table at ``out_dir`` when given."""
-    versions = D.current_subtitle_versions(Tables(spark, tables_dir).subtitle_files)
-    if out_dir is None:
-        return versions
-    return D.merge_versions(spark, versions, out_dir)
-
-
-def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.late_deliveries(Tables(spark, tables_dir).subtitle_files)
-
-
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over views named after the corpus tables.  They restate

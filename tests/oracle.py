@@ -19,7 +19,7 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _canon(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
