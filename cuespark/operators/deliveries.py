@@ -28,9 +28,16 @@ def load_order(ids: DataFrame) -> DataFrame:
     return dense_rank_by(ids, ["received_at", "sub_id"], "batch_seq")
 
 
-def current_deliveries(subtitle_files: DataFrame) -> DataFrame:
-    """Current deliveries with all their columns and ``batch_seq``."""
-    order = load_order(current_delivery_ids(subtitle_files)).select("sub_id", "batch_seq")
+def current_deliveries(subtitle_files: DataFrame, ranked: bool = True) -> DataFrame:
+    """Current deliveries with all their columns, and ``batch_seq`` when ``ranked``.
+
+    Ranking is a global order over deliveries; jobs that do not depend on
+    load order skip it.
+    """
+    ids = current_delivery_ids(subtitle_files)
+    if not ranked:
+        return subtitle_files.join(ids.select("sub_id"), "sub_id", "left_semi")
+    order = load_order(ids).select("sub_id", "batch_seq")
     return subtitle_files.join(order, "sub_id")
 
 

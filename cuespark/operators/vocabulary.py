@@ -36,8 +36,9 @@ DEFAULT_SEED = 42
 # ---------------------------------------------------------------- cues
 
 def delivery_cues(deliveries: DataFrame) -> DataFrame:
-    """Cue rows of deliveries that carry ``batch_seq``."""
-    return read_srt(deliveries.select("sub_id", "path", "lang", "content", "batch_seq"))
+    """Cue rows of deliveries, carrying ``batch_seq`` when the deliveries have it."""
+    extra = ["batch_seq"] if "batch_seq" in deliveries.columns else []
+    return read_srt(deliveries.select("sub_id", "path", "lang", "content", *extra))
 
 
 def current_cues(subtitle_files: DataFrame) -> DataFrame:
