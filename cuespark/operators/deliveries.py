@@ -80,11 +80,11 @@ def _runs(text):
     return F.regexp_count(text, F.lit(NON_BLANK_RUN))
 
 
-def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:
-    """Per delivery: status, encoding quirks, parsed and skipped blocks, empty and reversed cues.
+def delivery_checks(subtitle_files: DataFrame) -> DataFrame:
+    """Per delivery, what can be told from its own content: quirks, blocks, cues, empty and reversed cues.
 
-    Block statistics are computed on each delivery's array of blocks, so no
-    shuffle is needed beyond the one that finds repeated contents.
+    Row-local (no shuffle), so it also runs on a stream.  ``_blank`` marks
+    a delivery whose content is only whitespace.
     """
     from ..sources.srt import block_fields
 
@@ -94,7 +94,7 @@ def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:
 
     normalized = F.regexp_replace(F.regexp_replace(F.col("content"), r"^\x{FEFF}", ""), "\r\n", "\n")
     parsed = subtitle_files.select(
-        "sub_id",
+        "sub_id", "path", "received_at", F.sha2("content", 256).alias("digest"),
         F.col("content").startswith("\ufeff").alias("has_bom"),
         F.col("content").contains("\r\n").alias("crlf"),
         F.transform(srt_blocks(F.col("content")), cue).alias("_cues"),
@@ -102,14 +102,8 @@ def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:
         (F.length(normalize_content(F.col("content"))) == 0).alias("_blank"),
     )
     consumed = F.aggregate(F.col("_cues"), F.lit(0).cast("long"), lambda acc, c: acc + c["r"])
-    dup = earliest_same_content(subtitle_files)
-    return parsed.join(dup, "sub_id").select(
-        "sub_id",
-        F.when(F.col("_blank"), F.lit("empty"))
-         .when(F.size("_cues") == 0, F.lit("not_srt"))
-         .when(F.col("first_sub_id") != F.col("sub_id"), F.lit("duplicate"))
-         .otherwise(F.lit("ok")).alias("status"),
-        "has_bom", "crlf",
+    return parsed.select(
+        "sub_id", "path", "received_at", "digest", "has_bom", "crlf", "_blank",
         F.size("_cues").cast("long").alias("n_cues"),
         "n_blocks",
         F.greatest(F.col("n_blocks") - consumed, F.lit(0)).cast("long").alias("n_skipped"),
@@ -118,6 +112,30 @@ def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:
     )
 
 
+VALIDATION_COLUMNS = ["sub_id", "status", "has_bom", "crlf", "n_cues", "n_blocks", "n_skipped", "empty_cues",
+                      "reversed"]
+
+
+def delivery_status(checks: DataFrame, duplicate: F.Column) -> F.Column:
+    return (F.when(checks["_blank"], F.lit("empty"))
+            .when(checks["n_cues"] == 0, F.lit("not_srt"))
+            .when(duplicate, F.lit("duplicate"))
+            .otherwise(F.lit("ok")))
+
+
+def validate_deliveries(subtitle_files: DataFrame) -> DataFrame:
+    """Per delivery: status, encoding quirks, parsed and skipped blocks, empty and reversed cues.
+
+    Block statistics are computed on each delivery's array of blocks, so no
+    shuffle is needed beyond the one that finds repeated contents.
+    """
+    checks = delivery_checks(subtitle_files)
+    dup = earliest_same_content(subtitle_files)
+    joined = checks.join(dup, "sub_id")
+    return joined.select("sub_id", delivery_status(joined, F.col("first_sub_id") != F.col("sub_id")).alias("status"),
+                         *VALIDATION_COLUMNS[2:])
+
+
 QUARANTINE_STATUSES = ("empty", "not_srt")
 
 

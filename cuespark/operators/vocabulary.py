@@ -174,10 +174,14 @@ def link_table(links: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 
 class VocabularyIndex:
-    """The three index DataFrames of a set of deliveries (which carry ``batch_seq``)."""
+    """The three index DataFrames of a set of deliveries (which carry ``batch_seq``).
 
-    def __init__(self, deliveries: DataFrame, lexicon: DataFrame, seed: int = DEFAULT_SEED):
-        self.cues = delivery_cues(deliveries)
+    ``cues`` may be given instead of parsing the deliveries again.
+    """
+
+    def __init__(self, deliveries: DataFrame | None, lexicon: DataFrame, seed: int = DEFAULT_SEED,
+                 cues: DataFrame | None = None):
+        self.cues = cues if cues is not None else delivery_cues(deliveries)
         self.subtitles_full = build_subtitles(self.cues)
         self.links_raw = index_links(self.subtitles_full, lexicon)
         self.seed = seed

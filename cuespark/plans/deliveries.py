@@ -91,3 +91,7 @@ SELECT "show", band, CAST(count(*) AS BIGINT) AS n FROM (
               WHEN lag_us < 86400000000 THEN '1h-1d' WHEN lag_us < 604800000000 THEN '1d-7d' ELSE '>=7d' END AS band
   FROM (SELECT path, epoch_us(received_at) - epoch_us(written_at) AS lag_us FROM subtitle_files))
 GROUP BY "show", band"""
+
+# Streamed validation ends with the same statuses and cue counts.
+STREAM_DELIVERY_VALIDATION_SQL = ("SELECT sub_id, status, n_cues FROM ("
+                                  + VALIDATE_SUBTITLE_DELIVERIES_SQL + ")")
