@@ -25,8 +25,12 @@ from ..functions.timecode import ms_to_time_code, time_parts_to_ms
 _TIME = r"(\d{2}):(\d{2}):(\d{2}),(\d{3})"
 # One whole block; the text runs lazily up to a blank line or the end.
 BLOCK_PATTERN = r"(?s)\d+ *\n" + _TIME + r"\s*-->\s*" + _TIME + r"[^\S\n]*\n.*?(?=\n\n|\z)"
-# The same block, anchored, with groups: 1 number, 2-5 start, 6-9 end, 10 text.
-_BLOCK_PARTS = r"(?s)^(\d+) *\n" + _TIME + r"\s*-->\s*" + _TIME + r"[^\S\n]*\n(.*)$"
+# The number and time lines of a block, anchored; the text is what follows.
+_BLOCK_HEAD = r"^\d+ *\n\d{2}:\d{2}:\d{2},\d{3}\s*-->\s*\d{2}:\d{2}:\d{2},\d{3}[^\S\n]*\n"
+# Within a head: the number, and the two time codes at the start and end of the time line.
+_HEAD_NUMBER = r"^(\d+)"
+_HEAD_START = r"\n(\d{2}:\d{2}:\d{2},\d{3})"
+_HEAD_END = r"(\d{2}:\d{2}:\d{2},\d{3})[^\S\n]*\n$"
 
 CUE_COLUMNS = ["sub_id", "path", "lang", "cue_idx", "start_ms", "end_ms", "text"]
 
@@ -42,19 +46,24 @@ def srt_blocks(content: Column) -> Column:
     return F.regexp_extract_all(normalize_content(content), F.lit(BLOCK_PATTERN), 0)
 
 
-def _part(block: Column, idx: int) -> Column:
-    return F.regexp_extract(block, _BLOCK_PARTS, idx)
+def _code_to_ms(code: Column) -> Column:
+    """``HH:MM:SS,mmm`` (fixed width) to milliseconds."""
+    return time_parts_to_ms(F.substring(code, 1, 2), F.substring(code, 4, 2), F.substring(code, 7, 2),
+                            F.substring(code, 10, 3))
 
 
 def block_fields(block: Column) -> list[Column]:
-    """``number``, ``start_ms``, ``end_ms`` and stripped ``text`` of one raw block."""
-    start = time_parts_to_ms(_part(block, 2), _part(block, 3), _part(block, 4), _part(block, 5))
-    end = time_parts_to_ms(_part(block, 6), _part(block, 7), _part(block, 8), _part(block, 9))
+    """``number``, ``start_ms``, ``end_ms`` and stripped ``text`` of one raw block.
+
+    One anchored match finds the head (number and time lines); the small
+    head is then read with fixed-width substrings, and the text is the rest.
+    """
+    head = F.regexp_extract(block, _BLOCK_HEAD, 0)
     return [
-        _part(block, 1).try_cast("long").alias("number"),
-        start.alias("start_ms"),
-        end.alias("end_ms"),
-        strip(_part(block, 10)).alias("text"),
+        F.regexp_extract(head, _HEAD_NUMBER, 1).try_cast("long").alias("number"),
+        _code_to_ms(F.regexp_extract(head, _HEAD_START, 1)).alias("start_ms"),
+        _code_to_ms(F.regexp_extract(head, _HEAD_END, 1)).alias("end_ms"),
+        strip(F.substring(block, F.length(head) + 1, F.lit(2 ** 31 - 1))).alias("text"),
     ]
 
 

@@ -77,12 +77,28 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry whole documents or audio and are parsed with heavy
+# per-row work: a scan that yields fewer partitions than the cluster has
+# cores is spread out first.  Large inputs already scan into many splits and
+# are left alone, so this adds no shuffle at scale.
+WIDE_TABLES = ("subtitle_files",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` to the default parallelism when its scan has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one corpus table from ``<base_dir>/<name>.parquet``."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if name in WIDE_TABLES else df
 
 
 class Tables:
