@@ -28,19 +28,18 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column | str], out_col: str, st
 
     ``order`` must be unique per row.  One range shuffle; the offset table
     holds one row per partition and is broadcast.  Range bounds come from a
-    sample, so the range-partitioned rows are checkpointed once (to the
-    shared checkpoint folder): the partition sizes and the numbering then
-    read the same partitions, even when tasks are retried.
+    sample, so the range-partitioned rows are written once (to the shared
+    checkpoint folder) with their partition-local numbers: the partition
+    sizes and the numbering then read the same rows, even when tasks are
+    retried.
     """
-    from ..session import checkpoint_root
+    from ..session import materialize
 
-    checkpoint_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = _num_partitions(df, num_partitions)
-    numbered = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_rank_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True)
+    numbered = (materialize(df.repartitionByRange(n, *order_cols)
+                            .sortWithinPartitions(*order_cols)
+                            .withColumn("_rank_mid", F.monotonically_increasing_id()), "rank")
                 .withColumn("_rank_part", F.shiftright(F.col("_rank_mid"), _LOCAL_BITS))
                 .withColumn("_rank_local", F.col("_rank_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     sizes = numbered.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_size"))

@@ -20,6 +20,7 @@ aggregation, which keeps very frequent lemmas from landing in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,13 +51,17 @@ def build_subtitles(cues: DataFrame) -> DataFrame:
     """Stored subtitle rows: dense ``subtitle_id``, episode number, times in seconds.
 
     ``subtitle_id = 1 + cues of deliveries with smaller batch_seq + cue_idx``.
+    Cue rows are shuffled once by delivery: the per-delivery counts and the
+    numbered rows then share that exchange (the parse runs once), and the
+    window that finds identical cues of a delivery needs no further shuffle.
     The per-delivery offsets come from a blocked running sum over one row per
     delivery.  ``resolved_id`` is the largest id among identical cues of the
     same delivery; links point to it.
     """
-    per_delivery = cues.groupBy("sub_id", "batch_seq").agg(F.count(F.lit(1)).alias("_n"))
+    by_delivery = cues.repartition("sub_id")
+    per_delivery = by_delivery.groupBy("sub_id", "batch_seq").agg(F.count(F.lit(1)).alias("_n"))
     offsets = blocked_prefix_sum(per_delivery, [], "batch_seq", "_n", "_offset").select("sub_id", "_offset")
-    numbered = cues.join(offsets, "sub_id").withColumns({
+    numbered = by_delivery.join(offsets, "sub_id").withColumns({
         "subtitle_id": (F.col("_offset") + F.col("cue_idx") + 1).cast("long"),
         "episode_number": paths.episode_number(paths.srt_stem(F.col("path"))),
         "starts_at": (F.col("start_ms") / 1000.0).cast("double"),
@@ -176,25 +181,35 @@ def link_table(links: DataFrame, lemmas: DataFrame) -> DataFrame:
 class VocabularyIndex:
     """The three index DataFrames of a set of deliveries (which carry ``batch_seq``).
 
-    ``cues`` may be given instead of parsing the deliveries again.
+    ``cues`` may be given instead of parsing the deliveries again.  With
+    ``materialize``, the parsed cues, the stored cue rows and the content-token
+    links are each written once (to the shared checkpoint folder), so writing all three
+    tables parses and tokenizes each delivery once and a lost executor does
+    not send the job back to the raw files.
     """
 
     def __init__(self, deliveries: DataFrame | None, lexicon: DataFrame, seed: int = DEFAULT_SEED,
-                 cues: DataFrame | None = None):
+                 cues: DataFrame | None = None, materialize: bool = False):
         self.cues = cues if cues is not None else delivery_cues(deliveries)
-        self.subtitles_full = build_subtitles(self.cues)
-        self.links_raw = index_links(self.subtitles_full, lexicon)
+        from ..session import materialize as write_once
+
+        if materialize:
+            self.cues = write_once(self.cues, "cues")
+        subtitles = build_subtitles(self.cues)
+        self.subtitles_full = write_once(subtitles, "subtitles") if materialize else subtitles
+        links = index_links(self.subtitles_full, lexicon)
+        self.links_raw = write_once(links, "links") if materialize else links
         self.seed = seed
 
     @property
     def subtitles(self) -> DataFrame:
         return self.subtitles_full.select(*SUBTITLE_COLUMNS)
 
-    @property
+    @cached_property
     def lemmas(self) -> DataFrame:
         return lemma_table(self.links_raw, self.seed)
 
-    @property
+    @cached_property
     def links(self) -> DataFrame:
         return link_table(self.links_raw, self.lemmas)
 

@@ -154,12 +154,10 @@ def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or new_output_dir(spark, "vocabulary-index")
     t = Tables(spark, tables_dir)
     deliveries = D.current_deliveries(t.subtitle_files)
-    idx = V.VocabularyIndex(deliveries, t.lexicon, seed)
+    idx = V.VocabularyIndex(deliveries, t.lexicon, seed, materialize=True)
     validation = D.validate_deliveries(deliveries.drop("batch_seq"))
     D.quarantined(validation).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    lemmas = idx.lemmas
-    index_store.store_index(spark, os.path.join(out_dir, "index"), idx.subtitles,
-                            V.link_table(idx.links_raw, lemmas), lemmas, mode=mode)
+    index_store.store_index(spark, os.path.join(out_dir, "index"), idx.subtitles, idx.links, idx.lemmas, mode=mode)
     return index_store.read_index(spark, os.path.join(out_dir, "index"))["lemmas"].select(*V.LEMMA_COLUMNS)
 
 
@@ -167,9 +165,8 @@ def store_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Store the index of the current deliveries and report the committed row counts."""
     out_dir = out_dir or new_output_dir(spark, "store-index")
     t = Tables(spark, tables_dir)
-    idx = V.current_index(t.subtitle_files, t.lexicon)
-    lemmas = idx.lemmas
-    index_store.store_index(spark, out_dir, idx.subtitles, V.link_table(idx.links_raw, lemmas), lemmas, mode=mode)
+    idx = V.VocabularyIndex(D.current_deliveries(t.subtitle_files), t.lexicon, materialize=True)
+    index_store.store_index(spark, out_dir, idx.subtitles, idx.links, idx.lemmas, mode=mode)
     return index_store.table_counts(spark, out_dir)
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # partition coalescing and skew-join splitting, Arrow batches for pandas code.
@@ -64,3 +64,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "cuespark-output", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable RDD checkpoint of an uncached plan computes it twice) and
+    stores columnar files that later stages read with pruning.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "cuespark-materialized", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
