@@ -17,7 +17,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # A content word consists of letters only.
 LETTERS_ONLY = r"^\p{L}+$"
 # First run of non-whitespace characters.
-FIRST_WORD = r"(?U)^\s*(\S+)"
+FIRST_WORD = rf"^[{WHITESPACE_CLASS}]*([^{WHITESPACE_CLASS}]+)"
 
 
 def strip(col: Column) -> Column:

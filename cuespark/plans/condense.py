@@ -295,3 +295,127 @@ def subtitle_offset_estimate(spark: SparkSession, tables_dir: str, max_offset_ms
         F.col("score"), (-F.abs("offset_ms")).alias("_near"), (-F.col("offset_ms")).alias("_neg"))).alias("_m"))
     return best.select("sub_id", (-F.col("_m._neg")).cast("long").alias("offset_ms"),
                        F.col("_m.score").cast("long").alias("score"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from .media import MEDIA_CTE  # noqa: E402
+from .vocabulary import CURRENT_CUES_CTE  # noqa: E402
+
+VALID_AUDIO_CTE = """
+_chunks AS (SELECT DISTINCT ON (file_id, chunk_idx) * FROM audio_chunks),
+_rate_mode AS (
+  SELECT file_id, sample_rate AS m_rate FROM (
+    SELECT file_id, sample_rate, row_number() OVER (PARTITION BY file_id ORDER BY count(*) DESC, sample_rate) AS rn
+    FROM _chunks GROUP BY file_id, sample_rate) WHERE rn = 1
+),
+_ch_mode AS (
+  SELECT file_id, channels AS m_ch FROM (
+    SELECT file_id, channels, row_number() OVER (PARTITION BY file_id ORDER BY count(*) DESC, channels) AS rn
+    FROM _chunks GROUP BY file_id, channels) WHERE rn = 1
+),
+_checked AS (
+  SELECT c.*, octet_length(pcm) // (2 * channels) AS n_frames,
+         (sample_rate = m_rate AND channels = m_ch AND octet_length(pcm) % (2 * channels) = 0) AS ok
+  FROM _chunks c JOIN _rate_mode USING (file_id) JOIN _ch_mode USING (file_id)
+),
+_audio_files AS (
+  SELECT file_id, count(*) AS n_chunks, max(chunk_idx) AS mx, bool_and(ok) AS all_ok,
+         bool_and(start_sample = prev_sum) AS contiguous, sum(n_frames) AS n_samples,
+         min(sample_rate) AS sample_rate, min(channels) AS channels
+  FROM (SELECT *, coalesce(sum(n_frames) OVER (PARTITION BY file_id ORDER BY chunk_idx
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev_sum
+        FROM _checked)
+  GROUP BY file_id
+),
+valid_audio AS (
+  SELECT file_id, CAST(n_chunks AS BIGINT) AS n_chunks, CAST(n_samples AS BIGINT) AS n_samples,
+         CAST(n_samples * 1000 // sample_rate AS BIGINT) AS duration_ms, CAST(sample_rate AS INTEGER) AS sample_rate,
+         CAST(channels AS INTEGER) AS channels
+  FROM _audio_files WHERE all_ok AND mx + 1 = n_chunks AND contiguous
+)"""
+
+SPANS_CTE = CURRENT_CUES_CTE + ", " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + r""",
+padded AS (
+  SELECT sub_id, cue_idx, greatest(0, start_ms - 1000) AS pad_start_ms, end_ms + 1000 AS pad_end_ms
+  FROM cues WHERE start_ms <= end_ms
+),
+_flagged AS (
+  SELECT *, max(pad_end_ms) OVER (PARTITION BY sub_id ORDER BY pad_start_ms, cue_idx
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM padded
+),
+_grouped AS (
+  SELECT *, sum(CASE WHEN prev_max IS NULL OR pad_start_ms >= prev_max THEN 1 ELSE 0 END)
+              OVER (PARTITION BY sub_id ORDER BY pad_start_ms, cue_idx ROWS UNBOUNDED PRECEDING) - 1 AS span_idx
+  FROM _flagged
+),
+spans AS (
+  SELECT sub_id, CAST(span_idx AS BIGINT) AS span_idx, CAST(min(pad_start_ms) AS BIGINT) AS start_ms,
+         CAST(max(pad_end_ms) AS BIGINT) AS end_ms, CAST(count(*) AS BIGINT) AS n_cues
+  FROM _grouped GROUP BY sub_id, span_idx
+),
+pairs AS (
+  SELECT m.file_id, d.sub_id FROM media m JOIN current_deliveries d
+    ON m.folder = regexp_extract(d.path, '^(.*)/[^/]*$', 1)
+   AND m.stem = regexp_replace(regexp_extract(d.path, '([^/]*)$', 1), '\.srt$', '')
+),
+_clamped AS (
+  SELECT p.file_id, s.span_idx, s.start_ms, least(s.end_ms, a.duration_ms) AS end_ms
+  FROM pairs p JOIN spans s USING (sub_id) JOIN valid_audio a USING (file_id)
+  WHERE s.start_ms < a.duration_ms
+),
+timeline AS (
+  SELECT file_id, span_idx, start_ms, end_ms,
+         CAST(coalesce(sum(end_ms - start_ms) OVER (PARTITION BY file_id ORDER BY span_idx
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS out_start_ms
+  FROM _clamped
+)"""
+
+PAD_INTERVALS_SQL = "WITH " + SPANS_CTE + """
+SELECT sub_id, cue_idx, CAST(pad_start_ms AS BIGINT) AS pad_start_ms, CAST(pad_end_ms AS BIGINT) AS pad_end_ms
+FROM padded"""
+
+MERGE_INTERVALS_SQL = "WITH " + SPANS_CTE + "\nSELECT sub_id, span_idx, start_ms, end_ms, n_cues FROM spans"
+
+READ_AUDIO_SQL = "WITH " + VALID_AUDIO_CTE + """
+SELECT file_id, n_chunks, n_samples, duration_ms, sample_rate, channels FROM valid_audio"""
+
+CONDENSED_TIMELINE_SQL = "WITH " + SPANS_CTE + """
+SELECT file_id, span_idx, start_ms, end_ms, out_start_ms, CAST(out_start_ms + end_ms - start_ms AS BIGINT) AS out_end_ms
+FROM timeline"""
+
+SPEECH_COVERAGE_SQL = "WITH " + SPANS_CTE + """
+SELECT a.file_id, a.duration_ms, CAST(coalesce(sum(t.end_ms - t.start_ms), 0) AS BIGINT) AS condensed_ms,
+       coalesce(sum(t.end_ms - t.start_ms), 0) / nullif(a.duration_ms, 0) AS coverage,
+       CAST(count(t.span_idx) AS BIGINT) AS n_spans
+FROM valid_audio a LEFT JOIN timeline t USING (file_id)
+WHERE a.file_id IN (SELECT file_id FROM pairs)
+GROUP BY a.file_id, a.duration_ms"""
+
+SPEECH_FRAME_GAPS_SQL = """
+WITH raw AS (SELECT file_id, count(*) AS n_rows, count(DISTINCT start_ms) AS n_frames,
+                    count(*) FILTER (WHERE prob IS NULL) AS n_null FROM speech_frames GROUP BY file_id),
+gaps AS (
+  SELECT file_id, count(*) FILTER (WHERE start_ms > prev_end) AS n_gaps,
+         coalesce(sum(start_ms - prev_end) FILTER (WHERE start_ms > prev_end), 0) AS missing_ms
+  FROM (SELECT file_id, start_ms, lag(end_ms) OVER (PARTITION BY file_id ORDER BY start_ms) AS prev_end
+        FROM (SELECT DISTINCT ON (file_id, start_ms) * FROM speech_frames))
+  GROUP BY file_id
+)
+SELECT file_id, CAST(n_frames AS BIGINT) AS n_frames, CAST(n_rows - n_frames AS BIGINT) AS n_dups,
+       CAST(n_null AS BIGINT) AS n_null, CAST(n_gaps AS BIGINT) AS n_gaps, CAST(missing_ms AS BIGINT) AS missing_ms
+FROM raw JOIN gaps USING (file_id)"""
+
+CUE_TIMING_ANOMALIES_SQL = "WITH " + SPANS_CTE + """,
+durations AS (SELECT p.sub_id, max(a.duration_ms) AS duration FROM pairs p JOIN valid_audio a USING (file_id)
+              GROUP BY p.sub_id),
+flags AS (
+  SELECT c.sub_id, c.cue_idx, c.end_ms < c.start_ms AS "reversed", c.end_ms = c.start_ms AS "zero",
+         c.end_ms - c.start_ms > 10000 AS too_long,
+         coalesce(c.start_ms < max(c.end_ms) OVER (PARTITION BY c.sub_id ORDER BY c.cue_idx
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS "overlaps",
+         coalesce(c.start_ms >= d.duration, false) AS beyond
+  FROM cues c LEFT JOIN durations d USING (sub_id)
+)
+SELECT * FROM flags WHERE "reversed" OR "zero" OR too_long OR "overlaps" OR beyond"""

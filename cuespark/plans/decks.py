@@ -117,3 +117,93 @@ def rejected_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_media(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from ..functions.text import WHITESPACE_CLASS as _WS  # noqa: E402
+from .media import MEDIA_CTE  # noqa: E402
+from .vocabulary import CURRENT_CUES_CTE  # noqa: E402
+
+CLIPS_CTE = CURRENT_CUES_CTE + r""",
+clips AS (
+  SELECT sub_id, cue_idx, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.srt$', '') AS deck,
+         start_ms, end_ms, (start_ms + end_ms) / 2.0 AS mid_ms,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) || '/decks/'
+           || regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.srt$', '') AS deck_dir,
+         text, path
+  FROM cues
+),
+named AS (
+  SELECT *, printf('%s_%04d.jpg', deck, cue_idx) AS image_file, printf('%s_%04d.mp3', deck, cue_idx) AS audio_file,
+         CAST(cue_idx // 100 AS BIGINT) AS batch
+  FROM clips
+),
+present AS (SELECT DISTINCT deck_dir, file_name FROM deck_assets WHERE size_bytes > 0),
+complete AS (
+  SELECT n.* FROM named n
+  WHERE EXISTS (SELECT 1 FROM present p WHERE p.deck_dir = n.deck_dir AND p.file_name = n.image_file)
+    AND EXISTS (SELECT 1 FROM present p WHERE p.deck_dir = n.deck_dir AND p.file_name = n.audio_file)
+)"""
+
+CLIP_WINDOWS_SQL = "WITH " + CLIPS_CTE + """
+SELECT sub_id, cue_idx, deck, start_ms, end_ms, mid_ms, image_file, audio_file, batch FROM named"""
+
+COMPLETE_CLIPS_SQL = "WITH " + CLIPS_CTE + """
+SELECT deck_dir, cue_idx, image_file, audio_file FROM complete"""
+
+BUILD_NOTES_SQL = "WITH " + CLIPS_CTE + f"""
+SELECT deck_dir, cue_idx, regexp_extract(text, '^[{_WS}]*([^{_WS}]+)', 1) AS word, text AS sentence,
+       '' AS explanation, '' AS word_audio, '[sound:' || audio_file || ']' AS sentence_audio,
+       '' AS explanation_audio, '<img src="' || image_file || '">' AS image
+FROM complete"""
+
+MAKE_FLASHCARD_DECKS_SQL = BUILD_NOTES_SQL
+
+# The ordered media list of each deck (the deck id, a CRC-32, is checked apart).
+DECK_MEDIA_LIST_SQL = "WITH " + CLIPS_CTE + """
+SELECT deck_dir, CAST(2 * r + k AS BIGINT) AS pos, file_name
+FROM (SELECT deck_dir, row_number() OVER (PARTITION BY deck_dir ORDER BY cue_idx) - 1 AS r,
+             image_file, audio_file FROM complete) c,
+     LATERAL (SELECT 0 AS k, c.image_file AS file_name UNION ALL SELECT 1, c.audio_file)"""
+
+DECK_COMPLETENESS_SQL = "WITH " + CLIPS_CTE + """,
+flags AS (
+  SELECT n.deck_dir,
+         EXISTS (SELECT 1 FROM present p WHERE p.deck_dir = n.deck_dir AND p.file_name = n.image_file) AS i,
+         EXISTS (SELECT 1 FROM present p WHERE p.deck_dir = n.deck_dir AND p.file_name = n.audio_file) AS a
+  FROM named n
+),
+names AS (SELECT deck_dir, image_file AS file_name FROM named UNION SELECT deck_dir, audio_file FROM named),
+stray AS (
+  SELECT deck_dir, count(*) AS n_stray FROM (SELECT DISTINCT deck_dir, file_name FROM deck_assets) l
+  WHERE NOT EXISTS (SELECT 1 FROM names m WHERE m.deck_dir = l.deck_dir AND m.file_name = l.file_name)
+  GROUP BY deck_dir
+)
+SELECT f.deck_dir, CAST(count(*) AS BIGINT) AS n_cues,
+       CAST(count(*) FILTER (WHERE i AND a) AS BIGINT) AS n_both,
+       CAST(count(*) FILTER (WHERE i AND NOT a) AS BIGINT) AS n_image_only,
+       CAST(count(*) FILTER (WHERE a AND NOT i) AS BIGINT) AS n_audio_only,
+       CAST(count(*) FILTER (WHERE NOT i AND NOT a) AS BIGINT) AS n_none,
+       CAST(coalesce(max(s.n_stray), 0) AS BIGINT) AS n_stray
+FROM flags f LEFT JOIN stray s USING (deck_dir)
+WHERE f.deck_dir IN (SELECT deck_dir FROM deck_assets)
+GROUP BY f.deck_dir"""
+
+STILL_COVERAGE_SQL = """
+SELECT file_id, CAST(count(*) AS BIGINT) AS n_stills,
+       CAST(count(*) FILTER (WHERE octet_length(image) = 0) AS BIGINT) AS n_empty,
+       min(ts_ms) AS first_ms, max(ts_ms) AS last_ms, CAST(coalesce(max(gap), 0) AS BIGINT) AS max_gap_ms
+FROM (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY file_id ORDER BY ts_ms) AS gap
+      FROM (SELECT DISTINCT ON (file_id, ts_ms) * FROM video_stills))
+GROUP BY file_id"""
+
+PICK_FRAMES_SQL = "WITH " + CLIPS_CTE + ", " + MEDIA_CTE + """,
+video_clips AS (
+  SELECT m.file_id, n.cue_idx, n.mid_ms FROM named n
+  JOIN media m ON m.kind = 'video' AND m.folder = regexp_extract(n.path, '^(.*)/[^/]*$', 1) AND m.stem = n.deck
+  WHERE m.file_id IN (SELECT file_id FROM video_stills)
+),
+stills AS (SELECT file_id, ts_ms, octet_length(image) AS image_bytes FROM video_stills WHERE octet_length(image) > 0)
+SELECT c.file_id, c.cue_idx, s.ts_ms, CAST(s.image_bytes AS BIGINT) AS image_bytes
+FROM video_clips c ASOF JOIN stills s ON c.file_id = s.file_id AND c.mid_ms <= s.ts_ms"""

@@ -170,6 +170,13 @@ def store_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return index_store.table_counts(spark, out_dir)
 
 
+NUMBER_CUES_SQL_BODY = """
+SELECT sub_id, cue_idx, CAST(row_number() OVER (PARTITION BY sub_id ORDER BY start_ms, end_ms, cue_idx) AS BIGINT)
+       AS srt_number,
+       CAST(row_number() OVER (PARTITION BY sub_id ORDER BY start_ms, end_ms, cue_idx) - 1 AS BIGINT) AS asset_idx
+FROM cues"""
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over views named after the corpus tables.  They restate
@@ -340,3 +347,5 @@ SELECT CAST(row_number() OVER (ORDER BY frequency DESC, lemma) AS BIGINT) AS ran
        s.episode_number, s.starts_at, s.text
 FROM (SELECT * FROM lemma_table ORDER BY frequency DESC, lemma LIMIT 100) t
 LEFT JOIN subtitles s ON s.subtitle_id = t.card_subtitle_id"""
+
+NUMBER_CUES_SQL = "WITH " + CURRENT_CUES_CTE + NUMBER_CUES_SQL_BODY
