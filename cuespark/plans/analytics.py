@@ -214,3 +214,20 @@ SELECT sub_id, CAST(count(*) AS BIGINT) AS n_cues, CAST(sum(c) AS BIGINT) AS cha
 FROM (SELECT sub_id, length(replace(nfc_normalize(text), chr(10), '')) AS c, (end_ms - start_ms) / 1000.0 AS s
       FROM cues WHERE end_ms > start_ms)
 GROUP BY sub_id"""
+
+from .condense import VALID_AUDIO_CTE  # noqa: E402
+from .media import MEDIA_CTE  # noqa: E402
+from .vocabulary import CURRENT_DELIVERIES_CTE  # noqa: E402
+
+LIBRARY_INVENTORY_SQL = "WITH " + CURRENT_DELIVERIES_CTE + ", " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + rf""",
+pairs AS (
+  SELECT DISTINCT m.file_id FROM media m JOIN current_deliveries d
+    ON m.folder = regexp_extract(d.path, '^(.*)/[^/]*$', 1)
+   AND m.stem = regexp_replace(regexp_extract(d.path, '([^/]*)$', 1), '\.srt$', '')
+)
+SELECT {_SHOW.replace("path", "m.path")} AS "show", a.kind, CAST(count(*) AS BIGINT) AS n_media, CAST(sum(m.size_bytes) AS BIGINT) AS size_bytes,
+       CAST(count(*) FILTER (WHERE a.file_id IN (SELECT file_id FROM pairs)) AS BIGINT) AS n_with_subtitles,
+       CAST(count(*) FILTER (WHERE a.srt_path IN (SELECT srt_path FROM _listed)) AS BIGINT) AS n_with_transcript,
+       CAST(count(*) FILTER (WHERE a.file_id IN (SELECT file_id FROM valid_audio)) AS BIGINT) AS n_with_audio
+FROM artifacts a JOIN media m USING (file_id)
+GROUP BY ALL"""

@@ -419,3 +419,17 @@ flags AS (
   FROM cues c LEFT JOIN durations d USING (sub_id)
 )
 SELECT * FROM flags WHERE "reversed" OR "zero" OR too_long OR "overlaps" OR beyond"""
+
+AUDIO_DURATION_MISMATCH_SQL = "WITH " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + """,
+_first_audio AS (SELECT file_id, min(track_idx) AS first_audio FROM _tracks WHERE kind = 'audio' GROUP BY file_id),
+_picked AS (
+  SELECT s.file_id, coalesce(s.track_idx, f.first_audio) AS track_idx
+  FROM selected s LEFT JOIN _first_audio f USING (file_id)
+),
+_track_ms AS (
+  SELECT p.file_id, t.duration_ms AS track_ms FROM _picked p
+  JOIN _tracks t ON t.file_id = p.file_id AND t.track_idx = p.track_idx WHERE t.duration_ms IS NOT NULL
+)
+SELECT a.file_id, a.duration_ms AS audio_ms, t.track_ms, CAST(a.duration_ms - t.track_ms AS BIGINT) AS diff_ms
+FROM valid_audio a JOIN _track_ms t USING (file_id)
+WHERE abs(a.duration_ms - t.track_ms) > 1000"""

@@ -207,3 +207,23 @@ video_clips AS (
 stills AS (SELECT file_id, ts_ms, octet_length(image) AS image_bytes FROM video_stills WHERE octet_length(image) > 0)
 SELECT c.file_id, c.cue_idx, s.ts_ms, CAST(s.image_bytes AS BIGINT) AS image_bytes
 FROM video_clips c ASOF JOIN stills s ON c.file_id = s.file_id AND c.mid_ms <= s.ts_ms"""
+
+from .condense import VALID_AUDIO_CTE  # noqa: E402
+
+REJECT_MEDIA_SQL = "WITH " + CLIPS_CTE + ", " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + r""",
+pairs AS (
+  SELECT m.file_id, d.sub_id FROM media m JOIN current_deliveries d
+    ON m.folder = regexp_extract(d.path, '^(.*)/[^/]*$', 1)
+   AND m.stem = regexp_replace(regexp_extract(d.path, '([^/]*)$', 1), '\.srt$', '')
+),
+judged AS (
+  SELECT m.file_id,
+         CASE WHEN m.file_id NOT IN (SELECT file_id FROM valid_audio) THEN 'missing audio'
+              WHEN p.sub_id IS NULL THEN 'missing subtitles'
+              WHEN p.sub_id NOT IN (SELECT sub_id FROM cues) THEN 'no cues'
+              WHEN m.folder || '/decks/' || m.stem IN (SELECT deck_dir FROM deck_assets)
+               AND m.folder || '/decks/' || m.stem NOT IN (SELECT deck_dir FROM complete) THEN 'no notes'
+         END AS reason
+  FROM media m LEFT JOIN pairs p USING (file_id)
+)
+SELECT file_id, reason FROM judged WHERE reason IS NOT NULL"""

@@ -349,3 +349,15 @@ FROM (SELECT * FROM lemma_table ORDER BY frequency DESC, lemma LIMIT 100) t
 LEFT JOIN subtitles s ON s.subtitle_id = t.card_subtitle_id"""
 
 NUMBER_CUES_SQL = "WITH " + CURRENT_CUES_CTE + NUMBER_CUES_SQL_BODY
+
+# Every delivery as its own batch in arrival order, with the links of superseded ones removed.
+RETRACT_LINKS_SQL = "WITH " + LINKS_CTE.replace("  WHERE rn = 1\n", "") + """,
+_current AS (
+  SELECT sub_id FROM (SELECT sub_id, row_number() OVER (PARTITION BY path ORDER BY received_at DESC, sub_id DESC)
+                             AS rn FROM subtitle_files) WHERE rn = 1
+),
+_removed AS (SELECT lemma, count(*) AS removed FROM links WHERE sub_id NOT IN (SELECT sub_id FROM _current)
+             GROUP BY lemma)
+SELECT t.lemma, CAST(greatest(t.frequency - coalesce(r.removed, 0), 0) AS BIGINT) AS frequency,
+       CAST(coalesce(r.removed, 0) AS BIGINT) AS removed, t.card_subtitle_id
+FROM lemma_table t LEFT JOIN _removed r USING (lemma)"""
