@@ -37,28 +37,34 @@ DEFAULT_SEED = 42
 # ---------------------------------------------------------------- cues
 
 def delivery_cues(deliveries: DataFrame) -> DataFrame:
-    """Cue rows of deliveries, carrying ``batch_seq`` when the deliveries have it."""
+    """Cue rows of deliveries, carrying ``batch_seq`` when the deliveries have it.
+
+    Deliveries are hash-partitioned by ``sub_id`` before parsing: the parse
+    (regular expressions over whole files) runs spread over all partitions,
+    and every later per-delivery step (numbering, identical-cue resolution,
+    windows over a delivery's cues) finds its rows already co-located.
+    """
     extra = ["batch_seq"] if "batch_seq" in deliveries.columns else []
-    return read_srt(deliveries.select("sub_id", "path", "lang", "content", *extra))
+    return read_srt(deliveries.select("sub_id", "path", "lang", "content", *extra).repartition("sub_id"))
 
 
-def current_cues(subtitle_files: DataFrame) -> DataFrame:
-    """Cue rows of the current delivery of each path, with ``batch_seq``."""
-    return delivery_cues(current_deliveries(subtitle_files))
+def current_cues(subtitle_files: DataFrame, ranked: bool = True) -> DataFrame:
+    """Cue rows of the current delivery of each path, with ``batch_seq`` when ``ranked``."""
+    return delivery_cues(current_deliveries(subtitle_files, ranked=ranked))
 
 
 def build_subtitles(cues: DataFrame) -> DataFrame:
     """Stored subtitle rows: dense ``subtitle_id``, episode number, times in seconds.
 
     ``subtitle_id = 1 + cues of deliveries with smaller batch_seq + cue_idx``.
-    Cue rows are shuffled once by delivery: the per-delivery counts and the
-    numbered rows then share that exchange (the parse runs once), and the
-    window that finds identical cues of a delivery needs no further shuffle.
+    Cue rows arrive partitioned by delivery (see ``delivery_cues``), so the
+    per-delivery counts and the window that finds identical cues of a
+    delivery need no further shuffle.
     The per-delivery offsets come from a blocked running sum over one row per
     delivery.  ``resolved_id`` is the largest id among identical cues of the
     same delivery; links point to it.
     """
-    by_delivery = cues.repartition("sub_id")
+    by_delivery = cues
     per_delivery = by_delivery.groupBy("sub_id", "batch_seq").agg(F.count(F.lit(1)).alias("_n"))
     offsets = blocked_prefix_sum(per_delivery, [], "batch_seq", "_n", "_offset").select("sub_id", "_offset")
     numbered = by_delivery.join(offsets, "sub_id").withColumns({

@@ -26,7 +26,7 @@ def read_srt(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_srt(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
               overwrite: bool = False) -> DataFrame:
     """Normalized SubRip text of each current delivery with cues; files written when ``out_dir`` is given."""
-    cues = V.current_cues(Tables(spark, tables_dir).subtitle_files)
+    cues = V.current_cues(Tables(spark, tables_dir).subtitle_files, ranked=False)
     docs = render_srt(cues)
     if out_dir is not None:
         write_srt_files(docs.withColumn("_name", F.concat(F.col("sub_id").cast("string"), F.lit(".srt"))),
@@ -36,7 +36,7 @@ def write_srt(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 def number_cues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SRT numbers (from 1) and asset indexes (from 0) of cues in time order per delivery."""
-    cues = V.current_cues(Tables(spark, tables_dir).subtitle_files)
+    cues = V.current_cues(Tables(spark, tables_dir).subtitle_files, ranked=False)
     w = Window.partitionBy("sub_id").orderBy("start_ms", "end_ms", "cue_idx")
     return cues.select("sub_id", "cue_idx", F.row_number().over(w).cast("long").alias("srt_number")) \
         .withColumn("asset_idx", F.col("srt_number") - 1)
@@ -53,13 +53,14 @@ def resolve_subtitle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return V.lemmatize(V.current_cues(t.subtitle_files), t.lexicon) \
+    return V.lemmatize(V.current_cues(t.subtitle_files, ranked=False), t.lexicon) \
         .select("sub_id", "cue_idx", "token_idx", "surface", "lemma", "is_stop")
 
 
-def _content(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _content(spark: SparkSession, tables_dir: str, ranked: bool = True) -> DataFrame:
     t = Tables(spark, tables_dir)
-    toks = V.lemmatize(V.current_cues(t.subtitle_files), t.lexicon, keep=["batch_seq", "path"])
+    keep = ["batch_seq", "path"] if ranked else ["path"]
+    toks = V.lemmatize(V.current_cues(t.subtitle_files, ranked=ranked), t.lexicon, keep=keep)
     return V.content_lemmas(toks)
 
 
@@ -68,7 +69,7 @@ def content_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lemma_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.lemma_frequency(_content(spark, tables_dir))
+    return V.lemma_frequency(_content(spark, tables_dir, ranked=False))
 
 
 def new_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
