@@ -128,13 +128,50 @@ def cut_pieces(spans: DataFrame, chunks: DataFrame) -> DataFrame:
                     ((F.col("_hi") - F.col("_lo")) * F.col("bpf")).cast("int")).alias("pcm"))
 
 
+EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
+
+def ordered_digests(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """SHA-256 of each key's ``pcm`` pieces concatenated in ``order``, streamed.
+
+    Pieces are repartitioned by the key and sorted within partitions, and one
+    pass over the sorted rows feeds a running hash per key, one Arrow batch
+    at a time: a long span is hashed without ever being held whole.
+    """
+    ordered = (pieces.select(*keys, order, "pcm").repartition(*keys)
+               .sortWithinPartitions(*keys, order))
+    schema = ", ".join(f"{k} long" for k in keys) + ", sha256 string"
+
+    def digest(batches):
+        import hashlib
+
+        import pyarrow as pa
+
+        current, h, out = None, None, []
+        for batch in batches:
+            cols = batch.to_pydict()
+            for i in range(batch.num_rows):
+                key = tuple(cols[k][i] for k in keys)
+                if key != current:
+                    if current is not None:
+                        out.append((*current, h.hexdigest()))
+                    current, h = key, hashlib.sha256()
+                h.update(cols["pcm"][i])
+            if out:
+                yield pa.RecordBatch.from_pylist([dict(zip([*keys, "sha256"], r)) for r in out])
+                out = []
+        if current is not None:
+            yield pa.RecordBatch.from_pylist([dict(zip([*keys, "sha256"], (*current, h.hexdigest())))])
+
+    return ordered.mapInArrow(digest, schema)
+
+
 def slice_spans(spans: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per span: ``n_samples`` and the SHA-256 of its PCM bytes in order."""
-    agg = (pieces.groupBy("file_id", "span_idx")
-           .agg(F.expr("listagg(pcm) WITHIN GROUP (ORDER BY out_f0)").alias("_pcm")))
-    return (spans.select("file_id", "span_idx", "_nf").join(agg, ["file_id", "span_idx"], "left")
+    """Per span: ``n_samples`` and the SHA-256 of its PCM bytes in order (streamed, see ``ordered_digests``)."""
+    digests = ordered_digests(pieces, ["file_id", "span_idx"], "out_f0")
+    return (spans.select("file_id", "span_idx", "_nf").join(digests, ["file_id", "span_idx"], "left")
             .select("file_id", "span_idx", F.col("_nf").cast("long").alias("n_samples"),
-                    F.sha2(F.coalesce(F.col("_pcm"), F.lit(b"")), 256).alias("sha256")))
+                    F.coalesce(F.col("sha256"), F.lit(EMPTY_SHA256)).alias("sha256")))
 
 
 def output_chunks(pieces: DataFrame, files: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
