@@ -53,25 +53,47 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column | str], out_col: str, st
             .drop("_rank_mid", "_rank_part", "_rank_local", "_rank_offset"))
 
 
-def blocked_prefix_sum(df: DataFrame, keys: Sequence[str], index_col: str, value_col: str, out_col: str,
-                       block_size: int = 4096, inclusive: bool = False) -> DataFrame:
-    """Running sum of ``value_col`` in ``index_col`` order within each ``keys`` group.
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def blocked_running(df: DataFrame, keys: Sequence[str], index_col: str, value_col: str, out_col: str,
+                    agg: str = "sum", block_size: int = 4096, inclusive: bool = False,
+                    tie: str | None = None, default=None) -> DataFrame:
+    """Running ``agg`` (sum, max or min) of ``value_col`` in ``(index_col, tie)`` order within each ``keys`` group.
 
     Rows are windowed per ``(keys, index div block_size)``, so one huge group
-    is spread over many tasks; block totals are summed in a second, much
-    smaller window per group and joined back.  ``index_col`` must be unique
-    within a group; it need not be dense.
+    is spread over many tasks; block results are combined in a second, much
+    smaller window per group (one row per block) and joined back.  The order
+    ``(index_col, tie)`` must be unique within a group; ``index_col`` need not
+    be dense.  Rows before the first of a group get ``default``.
     """
     keys = list(keys)
+    fn = _AGGS[agg]
+    order = [index_col] + ([tie] if tie else [])
     blocked = df.withColumn("_ps_block", F.floor(F.col(index_col) / F.lit(block_size)).cast("long"))
-    frame = (Window.partitionBy(*keys, "_ps_block").orderBy(index_col)
+    frame = (Window.partitionBy(*keys, "_ps_block").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    local = blocked.withColumn("_ps_local", F.coalesce(F.sum(value_col).over(frame), F.lit(0)))
-    totals = blocked.groupBy(*keys, "_ps_block").agg(F.sum(value_col).alias("_ps_total"))
+    local = blocked.withColumn("_ps_local", fn(value_col).over(frame))
+    totals = blocked.groupBy(*keys, "_ps_block").agg(fn(value_col).alias("_ps_total"))
     block_frame = (Window.partitionBy(*keys).orderBy("_ps_block")
                    .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, "_ps_block",
-                            F.coalesce(F.sum("_ps_total").over(block_frame), F.lit(0)).alias("_ps_offset"))
-    return (local.join(offsets, [*keys, "_ps_block"])
-            .withColumn(out_col, (F.col("_ps_offset") + F.col("_ps_local")).cast("long"))
-            .drop("_ps_block", "_ps_local", "_ps_offset"))
+    carry = totals.select(*keys, "_ps_block", fn("_ps_total").over(block_frame).alias("_ps_carry"))
+    parts = [F.col("_ps_carry"), F.col("_ps_local")]
+    if agg == "sum":
+        combined = F.coalesce(F.col("_ps_carry"), F.lit(0)) + F.coalesce(F.col("_ps_local"), F.lit(0))
+    elif agg == "max":
+        combined = F.greatest(*parts)
+    else:
+        combined = F.least(*parts)
+    if default is not None:
+        combined = F.coalesce(combined, F.lit(default))
+    return (local.join(carry, [*keys, "_ps_block"])
+            .withColumn(out_col, combined)
+            .drop("_ps_block", "_ps_local", "_ps_carry"))
+
+
+def blocked_prefix_sum(df: DataFrame, keys: Sequence[str], index_col: str, value_col: str, out_col: str,
+                       block_size: int = 4096, inclusive: bool = False) -> DataFrame:
+    """Running sum of ``value_col`` in ``index_col`` order within each ``keys`` group (see ``blocked_running``)."""
+    out = blocked_running(df, keys, index_col, value_col, out_col, "sum", block_size, inclusive)
+    return out.withColumn(out_col, F.col(out_col).cast("long"))
