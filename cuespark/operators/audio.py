@@ -50,7 +50,11 @@ def validate_audio(audio_chunks: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     continuity test joins chunk k to chunk k+1 instead of running a window
     over a file, so a very long capture is checked in parallel.
     """
-    checked = check_chunks(audio_chunks)
+    return validate_checked(check_chunks(audio_chunks))
+
+
+def validate_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``validate_audio`` over the rows of ``check_chunks``."""
     nxt = checked.select("file_id", (F.col("chunk_idx") - 1).alias("chunk_idx"),
                          F.col("start_sample").alias("_next_start"))
     linked = checked.join(nxt, ["file_id", "chunk_idx"], "left")

@@ -21,12 +21,13 @@ def media_kind(path) -> F.Column:
             .when(ext.isin(*AUDIO_EXTENSIONS), F.lit("audio")))
 
 
-def scan_media(media_files: DataFrame) -> DataFrame:
+def scan_media(media_files: DataFrame, ranked: bool = True) -> DataFrame:
     """Media rows ``(file_id, media_id, batch_seq, stem, kind, path, folder, size_bytes)``.
 
     A file is media when its extension denotes audio or video and it lies
     directly in its folder rather than in a ``sub`` or ``output`` folder.
-    Zero-byte files are kept.  ``batch_seq`` ranks media by path.
+    Zero-byte files are kept.  ``batch_seq`` ranks media by path (a global
+    numbering, skipped with ``ranked=False`` when only the listing is needed).
     """
     path = F.col("path")
     media = (media_files
@@ -35,7 +36,7 @@ def scan_media(media_files: DataFrame) -> DataFrame:
              .filter(F.col("kind").isNotNull() & ~F.col("_parent").isin(*EXCLUDED_FOLDERS))
              .select("file_id", F.col("path").alias("media_id"), paths.stem(path).alias("stem"), "kind",
                      "path", paths.folder(path).alias("folder"), "size_bytes"))
-    return dense_rank_by(media, ["media_id"], "batch_seq")
+    return dense_rank_by(media, ["media_id"], "batch_seq") if ranked else media
 
 
 SCAN_COLUMNS = ["file_id", "media_id", "batch_seq", "stem", "kind"]

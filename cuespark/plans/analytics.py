@@ -118,7 +118,7 @@ def reading_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def library_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per show and kind: media count and size, and how many have subtitles, transcripts and valid audio."""
     t = Tables(spark, tables_dir)
-    media = M.scan_media(t.media_files)
+    media = M.scan_media(t.media_files, ranked=False)
     ids = current_deliveries(t.subtitle_files, ranked=False).select("sub_id", "path")
     with_subs = I.media_of_deliveries(media, ids).select("file_id").distinct().withColumn("_s", F.lit(1))
     transcribed = M.with_transcript_flag(M.artifact_paths(media), t.media_files).select(

@@ -33,7 +33,7 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, sub_id)`` of media and their current delivery."""
     t = Tables(spark, tables_dir)
     ids = current_deliveries(t.subtitle_files, ranked=False).select("sub_id", "path")
-    return I.media_of_deliveries(M.scan_media(t.media_files), ids)
+    return I.media_of_deliveries(M.scan_media(t.media_files, ranked=False), ids)
 
 
 def pad_intervals(spark: SparkSession, tables_dir: str, padding_ms: int = I.DEFAULT_PADDING_MS) -> DataFrame:
@@ -84,10 +84,14 @@ def condense_audio(spark: SparkSession, tables_dir: str, chunk_ms: int = A.DEFAU
             .select("file_id", "chunk_idx", "start_sample", "n_samples", F.sha2("pcm", 256).alias("sha256")))
 
 
-def _condensed_wavs(spark: SparkSession, tables_dir: str, out_dir: str, overwrite: bool):
-    files, spans, pieces = _pieces(spark, tables_dir)
-    chunks = A.output_chunks(pieces, files).join(files.select("file_id", "sample_rate", "channels"), "file_id")
-    manifest = write_wav_files(chunks, os.path.join(out_dir, "audio"), overwrite)
+def _condensed_wavs(spark: SparkSession, tables_dir: str, out_dir: str, overwrite: bool,
+                    files: DataFrame | None = None, chunks: DataFrame | None = None):
+    if files is None:
+        files, chunks = A.valid_chunks(Tables(spark, tables_dir).audio_chunks)
+    spans = A.span_frames(_timeline(spark, tables_dir, files), files)
+    pieces = A.cut_pieces(spans, chunks)
+    out = A.output_chunks(pieces, files).join(files.select("file_id", "sample_rate", "channels"), "file_id")
+    manifest = write_wav_files(out, os.path.join(out_dir, "audio"), overwrite)
     return files, spans, manifest
 
 
@@ -106,15 +110,25 @@ def condense_media_audio(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     Writes ``audio/<file_id>.wav``, the ``condensed`` summary table, the
     quarantined chunks and files, and the ``rejected`` media with reasons.
+    Chunk validation and span placement are written once and shared by the
+    audio, the reports and the summary.
     """
+    from ..session import materialize
+
     out_dir = out_dir or new_output_dir(spark, "condense")
     t = Tables(spark, tables_dir)
-    files, spans, manifest = _condensed_wavs(spark, tables_dir, out_dir, overwrite)
-    manifest.write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
-    manifest = spark.read.parquet(os.path.join(out_dir, "manifest"))
-    _, bad_chunks, bad_files = A.validate_audio(t.audio_chunks)
+    checked = materialize(A.check_chunks(t.audio_chunks), "checked-chunks")
+    files, bad_chunks, bad_files = A.validate_checked(checked)
+    files = materialize(files, "valid-audio")
+    chunks = checked.join(files.select("file_id"), "file_id", "left_semi")
     bad_chunks.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_chunks"))
     bad_files.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_files"))
+    spans = materialize(A.span_frames(_timeline(spark, tables_dir, files), files), "spans")
+    pieces = A.cut_pieces(spans, chunks)
+    out = A.output_chunks(pieces, files).join(files.select("file_id", "sample_rate", "channels"), "file_id")
+    write_wav_files(out, os.path.join(out_dir, "audio"), overwrite) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
+    manifest = spark.read.parquet(os.path.join(out_dir, "manifest"))
     from .decks import rejected_media
     rejected_media(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
 
@@ -190,7 +204,7 @@ def audio_duration_mismatch(spark: SparkSession, tables_dir: str, tolerance_ms:
     """Media whose valid audio length and probed track duration differ by more than ``tolerance_ms``."""
     t = Tables(spark, tables_dir)
     files, _, _ = A.validate_audio(t.audio_chunks)
-    media = M.scan_media(t.media_files)
+    media = M.scan_media(t.media_files, ranked=False)
     chosen = M.select_audio_track(media, t.media_tracks)
     tracks = t.media_tracks.dropDuplicates(["file_id", "track_idx"])
     smallest_audio = (tracks.filter(F.col("kind") == "audio").groupBy("file_id")

@@ -75,7 +75,7 @@ def pick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The still shown for each cue of a video: the first non-empty frame at or after the cue's midpoint."""
     t = Tables(spark, tables_dir)
     ids = current_deliveries(t.subtitle_files, ranked=False).select("sub_id", "path")
-    videos = M.scan_media(t.media_files).filter(F.col("kind") == "video")
+    videos = M.scan_media(t.media_files, ranked=False).filter(F.col("kind") == "video")
     pairs = I.media_of_deliveries(videos, ids)
     clips = pairs.join(_clips(spark, tables_dir).select("sub_id", "cue_idx", "mid_ms"), "sub_id")
     stills = t.video_stills.join(videos.select("file_id"), "file_id", "left_semi")
@@ -93,7 +93,7 @@ def still_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First reason each media file cannot be condensed or carded; media without one are absent."""
     t = Tables(spark, tables_dir)
-    media = M.scan_media(t.media_files).select("file_id", "folder", "stem")
+    media = M.scan_media(t.media_files, ranked=False).select("file_id", "folder", "stem")
     files, _, _ = A.validate_audio(t.audio_chunks)
     deliveries = current_deliveries(t.subtitle_files, ranked=False)
     pairs = I.media_of_deliveries(media, deliveries.select("sub_id", "path"))

@@ -49,7 +49,7 @@ def transcribe_media(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_output_dir(spark, "transcribe")
     t = Tables(spark, tables_dir)
-    media = M.scan_media(t.media_files)
+    media = M.scan_media(t.media_files, ranked=False)
     pending = M.pending_media(M.artifact_paths(media), t.media_files)
     files, chunks = A.valid_chunks(t.audio_chunks)
     files = files.join(pending.select("file_id"), "file_id", "left_semi")
