@@ -110,17 +110,18 @@ def condense_media_audio(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     Writes ``audio/<file_id>.wav``, the ``condensed`` summary table, the
     quarantined chunks and files, and the ``rejected`` media with reasons.
-    Chunk validation and span placement are written once and shared by the
-    audio, the reports and the summary.
+    Chunk validation (metadata only, never the audio bytes) and span
+    placement are written once and shared by the audio, the reports and the
+    summary.
     """
     from ..session import materialize
 
     out_dir = out_dir or new_output_dir(spark, "condense")
     t = Tables(spark, tables_dir)
-    checked = materialize(A.check_chunks(t.audio_chunks), "checked-chunks")
+    checked = materialize(A.check_chunks(t.audio_chunks).drop("pcm"), "checked-chunks")
     files, bad_chunks, bad_files = A.validate_checked(checked)
     files = materialize(files, "valid-audio")
-    chunks = checked.join(files.select("file_id"), "file_id", "left_semi")
+    chunks = A.check_chunks(t.audio_chunks).join(files.select("file_id"), "file_id", "left_semi")
     bad_chunks.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_chunks"))
     bad_files.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_files"))
     spans = materialize(A.span_frames(_timeline(spark, tables_dir, files), files), "spans")
