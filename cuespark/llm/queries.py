@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import packing, simhash
+from . import decontaminate, line_templates, packing, simhash, toxicity
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -26,3 +26,38 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: links at 4 or fewer differing bits."""
     grouped = simhash.group_near_copies(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
     return grouped.select("row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fold(folds: int, doc_id: str = "doc_id"):
+    """A fixed fold of each document, from the checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and a checksum of the items found."""
+    found = decontaminate.find_benchmark_passages(read_table(spark, tables_dir, "documents"),
+                                                  read_table(spark, tables_dir, "benchmark"), keep=["doc_id"])
+    items = F.array_compact(F.array_distinct("passages.item_id"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def recurring_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing recurring line templates leaves of every document."""
+    left = line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "row.text", "n_lines", "n_chars")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learned from the labels of two folds in three."""
+    return toxicity.fit_toxicity(docs, labels.where(_fold(3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of one fold in three are never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "row.doc_id", F.coalesce(_fold(3, "row.doc_id") == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
