@@ -9,8 +9,8 @@ that crosses a cut yields one boundary record (piece) per sequence it touches.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,43 +21,27 @@ from pyspark.sql import types as T
 from ..functions.worker import kept
 from ..session import materialize
 
-# A single space before a visible character always starts a new pre-token, so a text without
-# other runs of white space around spaces can be encoded word by word.
-_SPACE_RUN = re.compile(r" (?:\s|$)")
-_MAX_WORDS = 600_000
-
-
-class WordEncoder:
-    """Token ids of whole texts, with the ids of words seen before kept in memory."""
-
-    def __init__(self, tokenizer_path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split, missing = [], set()
-        for text in texts:
-            if _SPACE_RUN.search(text):
-                split.append(None)
-                continue
-            first, *rest = text.split(" ")
-            split.append((first, rest))
-            missing.update(rest)
-        if len(self.words) > _MAX_WORDS:
-            self.words.clear()
-        todo = [w for w in missing if w not in self.words]
-        self.words.update(zip(todo, self._ids([" " + w for w in todo]), strict=True))
-        whole = [t if s is None else s[0] for t, s in zip(texts, split, strict=True)]
-        get = self.words.__getitem__
-        return [head if s is None else head + b"".join(map(get, s[1]))
-                for head, s in zip(self._ids(whole), split, strict=True)]
+# How byte-level BPE vocabularies of this family split text before merging, and their one special token.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+
+def load_encoder(path: str) -> Callable[[str], bytes]:
+    """Text to little-endian unsigned 32-bit token ids, for a ``.tiktoken`` rank file or a ``tokenizers`` JSON file.
+
+    Both kinds of file give the same ids for one vocabulary; ranks are several times faster.
+    """
+    if path.endswith(".tiktoken"):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -69,12 +53,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
     def run(batches):
         from pyspark import TaskContext
 
-        encoder = kept(("word-encoder", tokenizer_path), lambda: WordEncoder(tokenizer_path))
+        encode = kept(("tokenizer", tokenizer_path), lambda: load_encoder(tokenizer_path))
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                tokens = [ids + end for ids in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
+                tokens = [encode(text or "") + end for text in rows.column(1).to_pylist()]
                 sizes = np.array([len(t) // 4 for t in tokens], np.int64)
                 starts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())

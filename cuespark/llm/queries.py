@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, line_templates, packing, simhash, toxicity
+from . import decontaminate, language, line_templates, neighbours, packing, simhash, toxicity
 
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level BPE vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +61,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
         "row.doc_id", F.coalesce(_fold(3, "row.doc_id") == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; documents of one fold in four are never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify_languages(docs, language.fit_languages(docs.where(_fold(4) != 2)), keep=["doc_id"])
+    return found.select("row.doc_id", F.coalesce(_fold(4, "row.doc_id") == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
