@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, line_templates, neighbours, packing, simhash, toxicity
+from . import decontaminate, language, licenses, line_templates, logbilinear, neighbours, packing, repeats, simhash, toxicity
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -73,3 +73,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents with its place in the text."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "license", "start", "stop", "containment")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; documents of one fold in five are never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = logbilinear.score_texts(docs, docs.where(_fold(5) != 1), keep=["doc_id"])
+    return scored.select("row.doc_id", F.coalesce(_fold(5, "row.doc_id") == 1, F.lit(False)).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.stop - s.start)"), F.lit(0)).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
