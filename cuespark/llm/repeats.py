@@ -12,6 +12,7 @@ Neighbours in that order with a common prefix of ``length`` bytes are repeats.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import checkpoint_root, materialize
 from .wordhash import _powers, mix
 
 ANCHOR = 16
 BLOCK_BYTES = 2 << 20
 SORT_BYTES = 4 << 20  # text sorted at once; all slices of one anchor are sorted together
 ANCHORS_PER_BUCKET = 1 << 20
+_STEP = 1 << 15
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -35,8 +37,35 @@ def _words(text: np.ndarray) -> np.ndarray:
     return np.ndarray((len(text) + 64,), ">u8", padded.tobytes(), strides=(1,))
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of all suffixes of ``text`` (bytes) in the order of at least their first ``depth`` bytes."""
+def _sorted_by_text(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """``starts`` in the order of the ``depth`` bytes from each on: eight bytes at a time, and only among ties."""
+    values = words[starts].astype(np.uint64)
+    order = np.argsort(values)
+    starts, values = starts[order], values[order]
+    tied = np.flatnonzero(np.r_[False, values[1:] == values[:-1]])
+    group = np.cumsum(np.r_[True, values[1:] != values[:-1]])
+    for at in range(8, depth, 8):
+        if not len(tied):
+            break
+        mark = np.zeros(len(starts), bool)
+        mark[tied] = mark[tied - 1] = True
+        tied = np.flatnonzero(mark)
+        own, values = group[tied], words[starts[tied] + at].astype(np.uint64)
+        order = np.lexsort((values, own))
+        starts[tied], values = starts[tied][order], values[order]
+        same = np.r_[False, (values[1:] == values[:-1]) & (own[1:] == own[:-1])]
+        group = np.zeros(len(starts), np.int64)
+        group[tied] = np.cumsum(~same)
+        tied = tied[same]
+    return starts
+
+
+def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Positions of the suffixes of ``text`` (bytes) in the order of at least their first ``depth`` bytes.
+
+    With ``wanted`` (sorted positions), suffixes that neither are wanted nor
+    lead to a wanted one may be left out.
+    """
     n = len(text)
     if not n:
         return np.empty(0, np.int64)
@@ -46,8 +75,11 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     inside = which < len(change)
     after[inside] = text[change[which[inside]] + 1]
     direct = np.flatnonzero(text < after)  # smaller than their successor
-    words = _words(text)
-    direct = direct[np.lexsort([words[direct + at] for at in range((depth - 1) // 8 * 8, -1, -8)])]
+    if wanted is not None:
+        mark = np.zeros(n + 1, bool)
+        mark[np.r_[direct, n][np.searchsorted(direct, wanted)]] = True
+        direct = np.flatnonzero(mark[:n])
+    direct = _sorted_by_text(_words(text), direct, depth)
     bounds = np.searchsorted(text[direct], np.arange(257))
     incoming: list[list[np.ndarray]] = [[] for _ in range(256)]
     incoming[text[-1]].append(np.array([n - 1]))
@@ -75,7 +107,7 @@ def least_owner(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length
     """For each start, the smallest owner of any start with the same ``length`` bytes."""
     place = np.full(len(text), -1)
     place[starts] = np.arange(len(starts))
-    order = suffix_order(text, length)
+    order = suffix_order(text, length, starts)
     order = place[order]
     order = order[order >= 0]
     words, at = _words(text), starts[order]
@@ -96,26 +128,32 @@ def slices(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarra
     if n < length:
         return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     words = np.ndarray((n + 1,), "<u8", np.r_[text, np.zeros(16, np.uint8)].tobytes(), strides=(1,))
-    hashes = mix(words[:n - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15) ^ mix(words[8:n - ANCHOR + 9].copy()))
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-    width = 1
-    while width * 2 <= window:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < window:
-        least = np.minimum(least[:len(least) - (window - width)], least[window - width:])
-    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)  # of the string that starts at each position
-    size = np.diff(bounds)
-    doc = np.repeat(np.arange(len(size)), size)[:len(anchor)]
-    valid = np.arange(len(anchor)) + length <= bounds[doc + 1]
-    new = np.r_[True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | (valid[1:] != valid[:-1])]
-    first = np.flatnonzero(new)
+    anchor = np.empty(n - length + 1, np.int64)  # of the string that starts at each position
+    for at in range(0, len(anchor), _STEP):  # short steps stay in the processor's cache
+        size = min(_STEP, len(anchor) - at) + window - 1
+        least = words[at:at + size] * np.uint64(0x9E3779B97F4A7C15) + words[at + 8:at + 8 + size] * np.uint64(0xC2B2AE3D27D4EB4F)
+        least ^= least >> np.uint64(32)
+        least *= np.uint64(0xD6E8FEB86659FD93)
+        least &= np.uint64(0xFFFFFFFF00000000)
+        least |= np.arange(size, dtype=np.uint64)
+        width = 1
+        while width * 2 <= window:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        if width < window:
+            least = np.minimum(least[:len(least) - (window - width)], least[window - width:])
+        anchor[at:at + _STEP] = (least & np.uint64(0xFFFFFFFF)).astype(np.int64) + at
+    edges = np.r_[bounds, bounds - length + 1]  # where a document begins, and where its last string has begun
+    first = np.union1d(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, edges[(edges >= 0) & (edges < len(anchor))])
     count = np.diff(np.r_[first, len(anchor)])
-    first, count = first[valid[first]], count[valid[first]]
+    doc = np.searchsorted(bounds, first, "right") - 1
+    valid = first + length <= bounds[doc + 1]
+    first, count, doc = first[valid], count[valid], doc[valid]
+    own = anchor[first]
     power, inverse = _powers(n + 1)
     sums = np.r_[np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[:n])]
     content = mix((sums[first + count + length - 1] - sums[first]) * inverse[first])
-    return first, count, doc[first], hashes[anchor[first]], content
+    return first, count, doc, mix(words[own] ^ mix(words[own + 8])), content
 
 
 def _blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -145,6 +183,16 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         run, "block long, ids array<long>, sizes array<long>, text binary")
 
 
+def _bucketed(blocks: DataFrame) -> DataFrame:
+    """The blocks written once as a table bucketed by block, so that later joins move only the other side."""
+    spark = blocks.sparkSession
+    name = f"text_blocks_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (blocks.write.format("parquet").bucketBy(buckets, "block").sortBy("block")
+     .option("path", f"{checkpoint_root(spark)}/{name}").saveAsTable(name))
+    return spark.table(name)
+
+
 def _read(batch: pa.RecordBatch, length: int):
     """Each block of a batch with its bytes, document bounds, ids (null: largest) and slices."""
     for i in range(batch.num_rows):
@@ -302,7 +350,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     """
     if length < ANCHOR + 8:
         raise ValueError("length must be at least 24")
-    blocks = materialize(_blocks(docs, id_col, text_col), "blocks")
+    blocks = _bucketed(_blocks(docs, id_col, text_col))
     total = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, math.ceil(total / (length - ANCHOR) * 2 / ANCHORS_PER_BUCKET))
     bits = (_shared_anchors(blocks, length, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("bits")))
