@@ -44,11 +44,11 @@ def nfc(col: Column) -> Column:
 
     Spark SQL has no normalization function, but it ships ICU4J, whose static
     ``Normalizer.compose(text, false)`` is canonical composition (NFC).  It is
-    called through ``java_method``; nulls are passed around it.
+    called through ``java_method``; nulls and texts of ASCII characters only are
+    passed around it.
     """
-    return F.when(col.isNotNull(),
-                  F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
-                                  col, F.lit(False)))
+    composed = F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col, F.lit(False))
+    return F.when(F.octet_length(col) == F.length(col), col).when(col.isNotNull(), composed)
 
 
 def code_points(col: Column) -> Column:

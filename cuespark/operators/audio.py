@@ -29,15 +29,19 @@ def _mode(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_chunks(audio_chunks: DataFrame) -> DataFrame:
-    """Every distinct chunk with its sample frames and the reason it is invalid (null when valid)."""
-    chunks = audio_chunks.dropDuplicates(["file_id", "chunk_idx"])
+    """Every distinct chunk with its sample frames and the reason it is invalid (null when valid).
+
+    Only the length of the PCM is read; the bytes leave the scan nowhere.
+    """
+    chunks = (audio_chunks.select("file_id", "chunk_idx", "start_sample", "sample_rate", "channels",
+                                  F.octet_length("pcm").cast("long").alias("_bytes"))
+              .dropDuplicates(["file_id", "chunk_idx"]))
     meta = chunks.select("file_id", "sample_rate", "channels")
-    checked = (chunks.join(_mode(meta, "sample_rate"), "file_id").join(_mode(meta, "channels"), "file_id")
-               .withColumn("_bytes", F.octet_length("pcm").cast("long")))
+    checked = chunks.join(_mode(meta, "sample_rate"), "file_id").join(_mode(meta, "channels"), "file_id")
     reason = (F.when(F.col("sample_rate") != F.col("file_sample_rate"), F.lit("sample rate differs"))
               .when(F.col("channels") != F.col("file_channels"), F.lit("channels differ"))
               .when(F.col("_bytes") % (F.lit(2) * F.col("channels")) != 0, F.lit("truncated")))
-    return checked.select("file_id", "chunk_idx", "start_sample", "sample_rate", "channels", "pcm",
+    return checked.select("file_id", "chunk_idx", "start_sample", "sample_rate", "channels",
                           (F.col("_bytes") / (F.lit(2) * F.col("channels"))).cast("long").alias("n_frames"),
                           reason.alias("reason"))
 
@@ -84,8 +88,13 @@ def validate_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
 def valid_chunks(audio_chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(files, chunks)``: the valid files and their chunks."""
     files, _, _ = validate_audio(audio_chunks)
-    chunks = check_chunks(audio_chunks).join(files.select("file_id"), "file_id", "left_semi")
-    return files, chunks
+    return files, chunks_of(audio_chunks, files)
+
+
+def chunks_of(audio_chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """The chunks of valid ``files`` with their PCM, each once; the bytes are read and moved here only."""
+    return (audio_chunks.join(files.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id", "chunk_idx"])
+            .withColumn("n_frames", (F.octet_length("pcm") / (F.lit(2) * F.col("channels"))).cast("long")))
 
 
 def _frame_at(ms: Column, rate: Column) -> Column:

@@ -71,9 +71,10 @@ def current_subtitle_versions(subtitle_files: DataFrame) -> DataFrame:
 
 
 # A line holding a character outside the whitespace class; maximal runs of
-# such lines are the blocks of a delivery.
+# such lines are the blocks of a delivery.  The repeat is possessive: it needs
+# no backtracking, and so no stack that grows with the number of lines.
 _NON_BLANK_LINE = rf"[^\n]*[^{WHITESPACE_CLASS}][^\n]*"
-NON_BLANK_RUN = rf"(?m)^{_NON_BLANK_LINE}(?:\n{_NON_BLANK_LINE})*"
+NON_BLANK_RUN = rf"(?m)^{_NON_BLANK_LINE}(?:\n{_NON_BLANK_LINE})*+"
 
 
 def _runs(text):
@@ -163,6 +164,7 @@ def merge_versions(spark, versions: DataFrame, table_dir: str) -> DataFrame:
     merged = versions
     if done:
         old = spark.read.parquet(f"{table_dir}/version={max(done)}")
+        # The counts of a path cover all deliveries seen, so a load must bring the path's whole history.
         incoming = versions.select("path", F.struct("received_at", "sub_id").alias("_new"))
         kept = (old.join(incoming, "path", "left")
                 .filter(F.col("_new").isNull() | (F.struct("received_at", "sub_id") > F.col("_new")))

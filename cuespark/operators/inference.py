@@ -18,24 +18,23 @@ Token model interface::
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import TOKEN_PATTERN, nfc
 from ..functions.timecode import seconds_to_ms
-
-_MODELS: dict[int, object] = {}
-
+from ..functions.worker import kept
 
 def _model(factory: Callable[[], object]):
-    key = id(factory)
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+    """The factory's model, built once in each worker process."""
+    content = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+    return kept(("model", content), factory)
 
 
 class EnergySpeechModel:

@@ -44,12 +44,6 @@ def merge_intervals(intervals: DataFrame, key: str = "sub_id", start: str = "pad
                  F.count(F.lit(1)).cast("long").alias("n_cues")))
 
 
-def union_length(intervals: DataFrame, key: str, start: str = "start_ms", end: str = "end_ms") -> DataFrame:
-    """``(key, length_ms)``: total length covered by the union of each key's intervals."""
-    spans = merge_intervals(intervals.withColumn("_tie", F.lit(0)), key, start, end, "_tie")
-    return spans.groupBy(key).agg(F.sum(F.col("end_ms") - F.col("start_ms")).cast("long").alias("length_ms"))
-
-
 def media_of_deliveries(media: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``(file_id, sub_id)``: a delivery ``<dir>/<stem>.srt`` belongs to every media ``<dir>/<stem>.<ext>``."""
     keyed = deliveries.select("sub_id", paths.folder(F.col("path")).alias("folder"),

@@ -101,10 +101,3 @@ def media_stem_collisions(media: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("n_files"),
                  F.array_join(F.array_sort(F.collect_list("path")), "\n").alias("paths"))
             .filter(F.col("n_files") >= 2))
-
-
-def deliveries_for_media(media: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Pairs ``(file_id, sub_id)``: a delivery ``<dir>/<stem>.srt`` belongs to media ``<dir>/<stem>.<ext>``."""
-    keyed = deliveries.select("sub_id", paths.folder(F.col("path")).alias("folder"),
-                              paths.srt_stem(F.col("path")).alias("stem"))
-    return media.select("file_id", "folder", "stem", "kind").join(keyed, ["folder", "stem"])

@@ -215,9 +215,9 @@ FROM (SELECT sub_id, length(replace(nfc_normalize(text), chr(10), '')) AS c, (en
       FROM cues WHERE end_ms > start_ms)
 GROUP BY sub_id"""
 
-from .condense import VALID_AUDIO_CTE  # noqa: E402
-from .media import MEDIA_CTE  # noqa: E402
-from .vocabulary import CURRENT_DELIVERIES_CTE  # noqa: E402
+from .condense import VALID_AUDIO_CTE
+from .media import MEDIA_CTE
+from .vocabulary import CURRENT_DELIVERIES_CTE
 
 LIBRARY_INVENTORY_SQL = "WITH " + CURRENT_DELIVERIES_CTE + ", " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + rf""",
 pairs AS (

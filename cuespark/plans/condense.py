@@ -45,11 +45,14 @@ def merge_intervals(spark: SparkSession, tables_dir: str, padding_ms: int = I.DE
 
 
 def read_audio(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid audio files; with ``out_dir``, invalid chunks and files are written there with their reason."""
-    files, bad_chunks, bad_files = A.validate_audio(Tables(spark, tables_dir).audio_chunks)
-    if out_dir is not None:
-        bad_chunks.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_chunks"))
-        bad_files.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_files"))
+    """Valid audio files; invalid chunks and files are written under ``out_dir`` with their reason."""
+    from ..session import materialize
+
+    out_dir = out_dir or new_output_dir(spark, "read-audio")
+    checked = materialize(A.check_chunks(Tables(spark, tables_dir).audio_chunks), "checked-chunks")
+    files, bad_chunks, bad_files = A.validate_checked(checked)
+    bad_chunks.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_chunks"))
+    bad_files.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_files"))
     return files
 
 
@@ -118,10 +121,10 @@ def condense_media_audio(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     out_dir = out_dir or new_output_dir(spark, "condense")
     t = Tables(spark, tables_dir)
-    checked = materialize(A.check_chunks(t.audio_chunks).drop("pcm"), "checked-chunks")
+    checked = materialize(A.check_chunks(t.audio_chunks), "checked-chunks")
     files, bad_chunks, bad_files = A.validate_checked(checked)
     files = materialize(files, "valid-audio")
-    chunks = A.check_chunks(t.audio_chunks).join(files.select("file_id"), "file_id", "left_semi")
+    chunks = A.chunks_of(t.audio_chunks, files)
     bad_chunks.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_chunks"))
     bad_files.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined_files"))
     spans = materialize(A.span_frames(_timeline(spark, tables_dir, files), files), "spans")
@@ -314,8 +317,8 @@ def subtitle_offset_estimate(spark: SparkSession, tables_dir: str, max_offset_ms
 
 # ---------------------------------------------------------------- reference SQL
 
-from .media import MEDIA_CTE  # noqa: E402
-from .vocabulary import CURRENT_CUES_CTE  # noqa: E402
+from .media import MEDIA_CTE
+from .vocabulary import CURRENT_CUES_CTE
 
 VALID_AUDIO_CTE = """
 _chunks AS (SELECT DISTINCT ON (file_id, chunk_idx) * FROM audio_chunks),

@@ -44,8 +44,9 @@ def build_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def make_flashcard_decks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: notes of every deck, written as a table and per deck as tab-separated text, with media lists.
 
-    Layout under ``out_dir``: ``notes/`` (Parquet, all decks), ``tsv/deck=<name>/``
-    (tab-separated notes of each deck, in cue order) and ``media/`` (Parquet,
+    Layout under ``out_dir``: ``notes/`` (Parquet, all decks), ``tsv/deck=<name>-<key>/``
+    (tab-separated notes of each deck, in cue order; the key tells apart decks
+    of one name in different folders) and ``media/`` (Parquet,
     one row per referenced file in order).  A deck with no notes has no rows
     and so writes nothing.  The notes table is read back.
     """
@@ -53,8 +54,8 @@ def make_flashcard_decks(spark: SparkSession, tables_dir: str, out_dir: str | No
     notes = K.build_notes(_complete(spark, tables_dir))
     notes.write.mode("overwrite").parquet(os.path.join(out_dir, "notes"))
     stored = spark.read.parquet(os.path.join(out_dir, "notes"))
-    (stored.withColumn("deck", F.regexp_extract("deck_dir", r"([^/]*)$", 1))
-     .repartition("deck_dir").sortWithinPartitions("deck_dir", "cue_idx")
+    name = F.concat_ws("-", F.regexp_extract("deck_dir", r"([^/]*)$", 1), F.substring(F.sha2("deck_dir", 256), 1, 12))
+    (stored.withColumn("deck", name).repartition("deck").sortWithinPartitions("deck", "cue_idx")
      .drop("deck_dir")
      .write.mode("overwrite").partitionBy("deck")
      .option("sep", "\t").option("header", True).option("escape", '"')
@@ -83,7 +84,8 @@ def pick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deck_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.deck_completeness(_clips(spark, tables_dir), Tables(spark, tables_dir).deck_assets)
+    t = Tables(spark, tables_dir)
+    return K.deck_completeness(_clips(spark, tables_dir), t.deck_assets, current_deliveries(t.subtitle_files, ranked=False))
 
 
 def still_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,9 +123,9 @@ def reject_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from ..functions.text import WHITESPACE_CLASS as _WS  # noqa: E402
-from .media import MEDIA_CTE  # noqa: E402
-from .vocabulary import CURRENT_CUES_CTE  # noqa: E402
+from ..functions.text import WHITESPACE_CLASS as _WS
+from .media import MEDIA_CTE
+from .vocabulary import CURRENT_CUES_CTE
 
 CLIPS_CTE = CURRENT_CUES_CTE + r""",
 clips AS (
@@ -180,15 +182,16 @@ stray AS (
   WHERE NOT EXISTS (SELECT 1 FROM names m WHERE m.deck_dir = l.deck_dir AND m.file_name = l.file_name)
   GROUP BY deck_dir
 )
-SELECT f.deck_dir, CAST(count(*) AS BIGINT) AS n_cues,
+SELECT d.deck_dir, CAST(count(i) AS BIGINT) AS n_cues,
        CAST(count(*) FILTER (WHERE i AND a) AS BIGINT) AS n_both,
        CAST(count(*) FILTER (WHERE i AND NOT a) AS BIGINT) AS n_image_only,
        CAST(count(*) FILTER (WHERE a AND NOT i) AS BIGINT) AS n_audio_only,
        CAST(count(*) FILTER (WHERE NOT i AND NOT a) AS BIGINT) AS n_none,
        CAST(coalesce(max(s.n_stray), 0) AS BIGINT) AS n_stray
-FROM flags f LEFT JOIN stray s USING (deck_dir)
-WHERE f.deck_dir IN (SELECT deck_dir FROM deck_assets)
-GROUP BY f.deck_dir"""
+FROM (SELECT DISTINCT deck_dir FROM deck_assets
+      WHERE deck_dir IN (SELECT regexp_replace(path, '/([^/]*)[.]srt$', '/decks/\\1') FROM current_deliveries)) d
+LEFT JOIN flags f USING (deck_dir) LEFT JOIN stray s USING (deck_dir)
+GROUP BY d.deck_dir"""
 
 STILL_COVERAGE_SQL = """
 SELECT file_id, CAST(count(*) AS BIGINT) AS n_stills,
@@ -208,7 +211,7 @@ stills AS (SELECT file_id, ts_ms, octet_length(image) AS image_bytes FROM video_
 SELECT c.file_id, c.cue_idx, s.ts_ms, CAST(s.image_bytes AS BIGINT) AS image_bytes
 FROM video_clips c ASOF JOIN stills s ON c.file_id = s.file_id AND c.mid_ms <= s.ts_ms"""
 
-from .condense import VALID_AUDIO_CTE  # noqa: E402
+from .condense import VALID_AUDIO_CTE
 
 REJECT_MEDIA_SQL = "WITH " + CLIPS_CTE + ", " + MEDIA_CTE + ", " + VALID_AUDIO_CTE + r""",
 pairs AS (

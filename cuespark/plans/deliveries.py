@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.text import WHITESPACE_CLASS
 from ..operators import deliveries as D
+from ..session import new_output_dir
 from ..sources.tables import Tables
 from .vocabulary import CURRENT_CUES_CTE
 
 
 def validate_subtitle_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every delivery; write the quarantine table when ``out_dir`` is given."""
-    v = D.validate_deliveries(Tables(spark, tables_dir).subtitle_files)
-    if out_dir is not None:
-        D.quarantined(v).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return v
+    """Check every delivery; write ``checks`` and, for the unusable ones, ``quarantine`` under ``out_dir``."""
+    out_dir = out_dir or new_output_dir(spark, "validate-deliveries")
+    checks = os.path.join(out_dir, "checks")
+    D.validate_deliveries(Tables(spark, tables_dir).subtitle_files).write.mode("overwrite").parquet(checks)
+    D.quarantined(spark.read.parquet(checks)).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return spark.read.parquet(checks)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,11 +27,9 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_subtitle_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One current version per path; merged into the versioned table at ``out_dir`` when given."""
+    """One current version per path; merged into the versioned table at ``out_dir``."""
     versions = D.current_subtitle_versions(Tables(spark, tables_dir).subtitle_files)
-    if out_dir is None:
-        return versions
-    return D.merge_versions(spark, versions, out_dir)
+    return D.merge_versions(spark, versions, out_dir or new_output_dir(spark, "current-versions"))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import deliveries as D
 from ..operators import vocabulary as V
 from ..operators.ranking import dense_rank_by
-from ..session import new_output_dir
+from ..session import materialize, new_output_dir
 from ..sources import index_store
 from ..sources.srt import read_srt as parse_deliveries
 from ..sources.srt import render_srt, write_srt_files
@@ -144,6 +144,74 @@ def retract_links(spark: SparkSession, tables_dir: str, seed: int = V.DEFAULT_SE
     return V.retract_links(idx.lemmas, idx.links_raw, removed)
 
 
+def extend_index(spark: SparkSession, root: str, load: DataFrame, paths: DataFrame, lexicon: DataFrame,
+                 seed: int = V.DEFAULT_SEED) -> DataFrame:
+    """Fold a load of current deliveries into the stored index at ``root`` as one committed batch.
+
+    Each delivery replaces the stored one of its path (``paths`` has ``sub_id``
+    and ``path`` of every delivery).  Only the load is parsed; stored cues and
+    links of replaced deliveries are subtracted.  Returns ``lemma, added,
+    removed``.  Deliveries that are stored already are left out, so applying a
+    load again changes nothing.
+    """
+    stored = index_store.read_index(spark, root)
+    known = materialize(stored["subtitles"].select("sub_id").distinct(), "stored-deliveries")
+    load = load.join(known, "sub_id", "left_anti")
+    replaced = (known.join(paths.select("sub_id", "path"), "sub_id")
+                .join(load.select("path", F.col("sub_id").alias("_new")), "path").select("sub_id").distinct())
+    replaced = materialize(replaced, "replaced-deliveries")
+    top = stored["subtitles"].agg(F.coalesce(F.max("subtitle_id"), F.lit(0)), F.coalesce(F.max("batch_seq"), F.lit(-1))).first()
+    order = D.load_order(load.select("sub_id", "received_at")).select("sub_id", (F.col("batch_seq") + top[1] + 1).alias("batch_seq"))
+    idx = V.VocabularyIndex(load.drop("batch_seq").join(order, "sub_id"), lexicon, seed, materialize=True)
+    links = idx.links_raw.withColumn("subtitle_id", F.col("subtitle_id") + top[0])
+    removed = materialize(stored["links"].join(replaced, "sub_id", "left_semi").groupBy("lemma").agg(
+        F.count(F.lit(1)).alias("removed"), F.count_distinct("subtitle_id").alias("_cues")), "removed-links")
+    state = (stored["lemmas"].join(removed, "lemma", "left")
+             .withColumn("frequency", F.col("frequency") - F.coalesce("removed", F.lit(0)))
+             .withColumn("n_cues", F.col("n_cues") - F.coalesce("_cues", F.lit(0))).select(*V.LEMMA_COLUMNS))
+    added = materialize(V.lemma_frequency(links).withColumnRenamed("frequency", "added"), "added-links")
+    changed = added.join(removed.drop("_cues"), "lemma", "full_outer")
+    if not (added.isEmpty() and replaced.isEmpty()):
+        lemmas = materialize(V.upsert_lemmas(state, links, seed), "lemmas")
+        subtitles = idx.subtitles.withColumn("subtitle_id", F.col("subtitle_id") + top[0])
+        index_store.store_index(spark, root, subtitles, V.link_table(links, lemmas), lemmas, mode="extend", removed=replaced)
+    return changed
+
+
+UPDATE_CUT = "2026-04-28 00:00:00"
+
+
+def update_vocabulary_index(spark: SparkSession, tables_dir: str, cut: str = UPDATE_CUT, out_dir: str | None = None,
+                            seed: int = V.DEFAULT_SEED) -> DataFrame:
+    """Whole job: store the index of deliveries received before ``cut``, then fold in those received from then on.
+
+    Returns every lemma of the updated index with its counts and what the load
+    added and removed.  Loaded deliveries without a valid block are written to
+    ``<out_dir>/quarantine`` with the reason.
+    """
+    out_dir = out_dir or new_output_dir(spark, "update-index")
+    root = os.path.join(out_dir, "index")
+    t = Tables(spark, tables_dir)
+    early = F.col("received_at") < F.lit(cut).cast("timestamp")
+    idx = V.VocabularyIndex(D.current_deliveries(t.subtitle_files.where(early)), t.lexicon, seed, materialize=True)
+    index_store.store_index(spark, root, idx.subtitles, idx.links, idx.lemmas, mode="reset")
+    load = D.current_deliveries(t.subtitle_files, ranked=False).where(~early)
+    D.quarantined(D.validate_deliveries(load)).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    changed = extend_index(spark, root, load, t.subtitle_files, t.lexicon, seed)
+    return (index_store.read_index(spark, root)["lemmas"].join(changed, "lemma", "left")
+            .select("lemma_id", "lemma", "frequency", "n_cues", F.coalesce("added", F.lit(0)).cast("long").alias("added"),
+                    F.coalesce("removed", F.lit(0)).cast("long").alias("removed")))
+
+
+def _store_current(spark: SparkSession, root: str, t: Tables, mode: str, seed: int) -> None:
+    """Store the index of the current deliveries; ``extend`` parses only those that are not stored yet."""
+    if mode == "extend":
+        extend_index(spark, root, D.current_deliveries(t.subtitle_files, ranked=False), t.subtitle_files, t.lexicon, seed)
+        return
+    idx = V.VocabularyIndex(D.current_deliveries(t.subtitle_files), t.lexicon, seed, materialize=True)
+    index_store.store_index(spark, root, idx.subtitles, idx.links, idx.lemmas, mode=mode)
+
+
 def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            mode: str = "reset", seed: int = V.DEFAULT_SEED) -> DataFrame:
     """Whole job: current deliveries to the stored index; returns the committed lemma table.
@@ -154,20 +222,16 @@ def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_output_dir(spark, "vocabulary-index")
     t = Tables(spark, tables_dir)
-    deliveries = D.current_deliveries(t.subtitle_files)
-    idx = V.VocabularyIndex(deliveries, t.lexicon, seed, materialize=True)
-    validation = D.validate_deliveries(deliveries.drop("batch_seq"))
+    validation = D.validate_deliveries(D.current_deliveries(t.subtitle_files, ranked=False))
     D.quarantined(validation).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    index_store.store_index(spark, os.path.join(out_dir, "index"), idx.subtitles, idx.links, idx.lemmas, mode=mode)
+    _store_current(spark, os.path.join(out_dir, "index"), t, mode, seed)
     return index_store.read_index(spark, os.path.join(out_dir, "index"))["lemmas"].select(*V.LEMMA_COLUMNS)
 
 
 def store_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "reset") -> DataFrame:
     """Store the index of the current deliveries and report the committed row counts."""
     out_dir = out_dir or new_output_dir(spark, "store-index")
-    t = Tables(spark, tables_dir)
-    idx = V.VocabularyIndex(D.current_deliveries(t.subtitle_files), t.lexicon, materialize=True)
-    index_store.store_index(spark, out_dir, idx.subtitles, idx.links, idx.lemmas, mode=mode)
+    _store_current(spark, out_dir, Tables(spark, tables_dir), mode, V.DEFAULT_SEED)
     return index_store.table_counts(spark, out_dir)
 
 

@@ -66,3 +66,21 @@ def test_upsert_equals_full_build_except_examples(spark, sf_small):
     full = duckdb_frame(V.BUILD_VOCABULARY_INDEX_SQL, sf_small)
     cols = ["lemma_id", "lemma", "frequency", "n_cues"]
     assert rows(merged, cols) == rows(full, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_equals_full_build(spark, folder, scratch):
+    tables = os.path.join(data_root(), folder)
+    got = V.update_vocabulary_index(spark, tables, out_dir=scratch).toPandas().set_index("lemma")
+    full = duckdb_frame(V.BUILD_VOCABULARY_INDEX_SQL, tables).set_index("lemma")
+    used = got[got.frequency > 0]
+    assert used[["frequency", "n_cues"]].sort_index().astype(int).equals(full[["frequency", "n_cues"]].sort_index().astype(int))
+    assert (got[got.frequency == 0].n_cues == 0).all() and got.lemma_id.is_unique and got.added.sum() > 0
+    root = os.path.join(scratch, "index")
+    before = index_store.visible_batches(spark, root)
+    V.build_vocabulary_index(spark, tables, out_dir=scratch, mode="extend")
+    assert index_store.visible_batches(spark, root) == before
+    stored = index_store.read_index(spark, root)
+    counts = {r.table_name: r.n_rows for r in V.store_index(spark, tables).collect()}
+    assert stored["subtitles"].count() == counts["subtitles"] == stored["subtitles"].select("subtitle_id").distinct().count()
+    assert stored["links"].count() == counts["links"]
