@@ -156,7 +156,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     queries = usable.where("is_query")
     found = materialize(search(queries, coder.radius), "neighbours")
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
-    short = queries.join(full, "id", "left_anti")
+    short = materialize(queries.join(full, "id", "left_anti"), "short-queries")
     again = materialize(search(short, 8 * coder.rotation.shape[1]), "neighbours") if not short.isEmpty() else found.where("false")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(again)

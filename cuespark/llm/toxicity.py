@@ -107,13 +107,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.5) -> tuple[float,
     return float(max(beta[0], 0.0)), float(beta[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000, min_groups: int = 4, min_ratio: float = 20.0,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000, min_groups: int = 8, min_ratio: float = 6.0,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn the lexicon from ``labels`` joined to ``docs``, on a sample of about ``max_labelled`` labelled documents.
 
     A stem enters when at least ``min_groups`` toxic documents hold it and its
     share of toxic documents is ``min_ratio`` times its share of others.
-    Documents that share their smallest word hash count once, so copies of one
+    Documents that share their smallest hash of two words count once, so copies of one
     toxic text don't lift its ordinary words.  Labels that are null are
     ignored; of several labels of one id the largest counts.  Without labels
     of both kinds the seed words score alone.
@@ -138,7 +138,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000,
                 folded = fold(text)
                 own = stems(folded)
                 found.extend(own)
-                groups.extend([min(map(xxhash.xxh32_intdigest, set(folded.split())), default=0)] * len(own))
+                words = folded.split()
+                groups.extend([min(map(xxhash.xxh32_intdigest, map(" ".join, zip(words, words[1:]))), default=0)] * len(own))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(groups, pa.int64())], names=["stem", "grp"])
 
     toxic = (texts.where("y = 1").select("text").mapInArrow(words_of, "stem string, grp long")
