@@ -106,13 +106,17 @@ def _buckets(lo: Column, hi: Column) -> Column:
                                 F.floor((hi - 1) / BUCKET_FRAMES).cast("long")))
 
 
+def frame_ranges(spans: DataFrame, files: DataFrame) -> DataFrame:
+    """Sample-frame range ``[f0, f1)`` of each span, cut at the audio's end, and its length ``_nf``."""
+    return (spans.join(files.select("file_id", "n_samples", "sample_rate", "channels"), "file_id")
+            .withColumn("f0", F.least(_frame_at(F.col("start_ms"), F.col("sample_rate")), F.col("n_samples")))
+            .withColumn("f1", F.least(_frame_at(F.col("end_ms"), F.col("sample_rate")), F.col("n_samples")))
+            .withColumn("_nf", F.greatest(F.col("f1") - F.col("f0"), F.lit(0))))
+
+
 def span_frames(timeline: DataFrame, files: DataFrame) -> DataFrame:
-    """Sample-frame range ``[f0, f1)`` of each span and its offset ``out_f0`` in the condensed track."""
-    framed = (timeline.join(files.select("file_id", "n_samples", "sample_rate", "channels"), "file_id")
-              .withColumn("f0", F.least(_frame_at(F.col("start_ms"), F.col("sample_rate")), F.col("n_samples")))
-              .withColumn("f1", F.least(_frame_at(F.col("end_ms"), F.col("sample_rate")), F.col("n_samples")))
-              .withColumn("_nf", F.greatest(F.col("f1") - F.col("f0"), F.lit(0))))
-    return blocked_prefix_sum(framed, ["file_id"], "span_idx", "_nf", "out_f0")
+    """``frame_ranges`` with each span's offset ``out_f0`` in the condensed track."""
+    return blocked_prefix_sum(frame_ranges(timeline, files), ["file_id"], "span_idx", "_nf", "out_f0")
 
 
 def cut_pieces(spans: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -143,16 +143,21 @@ def number_transcript(cues: DataFrame) -> DataFrame:
 
 
 def annotate(cues: DataFrame, factory: Callable[[], object]) -> DataFrame:
-    """Token rows ``(sub_id, cue_idx, token_idx, surface, lemma, is_stop)`` from the token model, in batches."""
-    schema = "sub_id long, cue_idx long, token_idx long, surface string, lemma string, is_stop boolean"
+    """Token rows ``(sub_id, cue_idx, token_idx, surface, lemma, is_stop)`` from the token model, in batches.
+
+    The model gets each distinct text of a language once, however many cues repeat it.
+    """
+    schema = "text string, lang string, tokens array<struct<surface string, lemma string, is_stop boolean>>"
 
     def run(batches):
         model = _model(factory)
         for pdf in batches:
             result = model.annotate(pdf["text"].tolist(), pdf["lang"].tolist())
-            out = [(sid, cid, i, s, lem.lower() if lem is not None else s.lower(), bool(stop))
-                   for sid, cid, toks in zip(pdf["sub_id"], pdf["cue_idx"], result)
-                   for i, (s, lem, stop) in enumerate(toks)]
-            yield pd.DataFrame(out, columns=["sub_id", "cue_idx", "token_idx", "surface", "lemma", "is_stop"])
-
-    return cues.select("sub_id", "cue_idx", nfc(F.col("text")).alias("text"), "lang").mapInPandas(run, schema)
+            yield pdf.assign(tokens=[[{"surface": s, "lemma": (s if lemma is None else lemma).lower(), "is_stop": bool(stop)}
+                                      for s, lemma, stop in found] for found in result])
+
+    normal = cues.select("sub_id", "cue_idx", nfc(F.col("text")).alias("text"), "lang")
+    known = normal.select("text", "lang").distinct().mapInPandas(run, schema).withColumnsRenamed({"text": "_text", "lang": "_lang"})
+    return (normal.join(known, (F.col("text") == F.col("_text")) & F.col("lang").eqNullSafe(F.col("_lang")))
+            .select("sub_id", "cue_idx", F.posexplode("tokens").alias("token_idx", "_t"))
+            .select("sub_id", "cue_idx", F.col("token_idx").cast("long"), "_t.surface", "_t.lemma", "_t.is_stop"))

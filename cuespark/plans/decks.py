@@ -12,10 +12,14 @@ from ..operators import audio as A
 from ..operators import decks as K
 from ..operators import intervals as I
 from ..operators import media as M
+from ..operators import translation as T
 from ..operators.deliveries import current_deliveries
 from ..operators.vocabulary import delivery_cues
-from ..session import new_output_dir
+from ..session import materialize, new_output_dir
+from ..sources.srt import write_srt_files
 from ..sources.tables import Tables
+from ..sources.wav import write_wav_files
+from .translation import latest_text
 
 CLIP_COLUMNS = ["sub_id", "cue_idx", "deck", "start_ms", "end_ms", "mid_ms", "image_file", "audio_file", "batch"]
 
@@ -50,8 +54,30 @@ def make_flashcard_decks(spark: SparkSession, tables_dir: str, out_dir: str | No
     one row per referenced file in order).  A deck with no notes has no rows
     and so writes nothing.  The notes table is read back.
     """
-    out_dir = out_dir or new_output_dir(spark, "decks")
-    notes = K.build_notes(_complete(spark, tables_dir))
+    return _write_decks(K.build_notes(_complete(spark, tables_dir)), out_dir or new_output_dir(spark, "decks"))
+
+
+def fill_card_explanations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: the notes of every deck with the translation of their sentence as explanation, written as decks.
+
+    A cue's translation counts where it kept the printed number and both times;
+    of a number printed twice only the first block takes part.  Notes without a
+    translation keep an empty explanation.
+    """
+    sources = current_deliveries(Tables(spark, tables_dir).subtitle_files, ranked=False)
+    targets = latest_text(spark, tables_dir).join(sources.select("sub_id"), "sub_id", "left_semi")
+    translated = T.translated_cues(T.first_blocks(sources.join(targets.select("sub_id"), "sub_id", "left_semi"), "content"),
+                                   T.first_blocks(targets, "target"))
+    texts = (translated.join(sources.select("sub_id", K.deck_dir_of(F.col("path")).alias("deck_dir")), "sub_id")
+             .select("deck_dir", "cue_idx", "translation"))
+    notes = (K.build_notes(_complete(spark, tables_dir)).join(texts, ["deck_dir", "cue_idx"], "left")
+             .withColumn("explanation", F.coalesce("translation", F.lit(""))).select(*K.NOTE_COLUMNS))
+    return _write_decks(notes, out_dir or new_output_dir(spark, "bilingual-decks"))
+
+
+def _write_decks(notes: DataFrame, out_dir: str) -> DataFrame:
+    """Write notes as a table, per deck as text, and each deck's media list; return the notes read back."""
+    spark = notes.sparkSession
     notes.write.mode("overwrite").parquet(os.path.join(out_dir, "notes"))
     stored = spark.read.parquet(os.path.join(out_dir, "notes"))
     name = F.concat_ws("-", F.regexp_extract("deck_dir", r"([^/]*)$", 1), F.substring(F.sha2("deck_dir", 256), 1, 12))
@@ -83,6 +109,52 @@ def pick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.pick_frames(clips.join(stills.select("file_id").distinct(), "file_id", "left_semi"), stills)
 
 
+def cut_flashcard_media(spark: SparkSession, tables_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Whole job: cut every cue's audio clip and still out of its media and write them as flashcard files.
+
+    Files go to ``<out_dir>/files/<file_id>/`` under the names that notes refer
+    to, so media of one stem keep apart; clips hold 16-bit PCM with a WAV
+    header.  Cues that lack a clip or a still are listed in
+    ``<out_dir>/incomplete``.  Returns one row per cue of each media with valid
+    audio or stills.
+    """
+    out_dir = out_dir or new_output_dir(spark, "flashcard-media")
+    folder = os.path.join(out_dir, "files")
+    t = Tables(spark, tables_dir)
+    media = M.scan_media(t.media_files, ranked=False)
+    audio, chunks = A.valid_chunks(t.audio_chunks)
+    audio = materialize(audio, "valid-audio")
+    usable = audio.select("file_id").union(t.video_stills.select("file_id")).distinct()
+    pairs = I.media_of_deliveries(media, current_deliveries(t.subtitle_files, ranked=False).select("sub_id", "path"))
+    cues = materialize(pairs.join(usable, "file_id", "left_semi").join(_clips(spark, tables_dir), "sub_id").select(
+        "file_id", "cue_idx", "start_ms", "end_ms", "mid_ms", "image_file", "audio_file"), "cues")
+
+    spans = materialize(A.frame_ranges(cues.withColumnRenamed("cue_idx", "span_idx"), audio).where("_nf > 0").select(
+        "file_id", "span_idx", "f0", "f1", F.lit(0).cast("long").alias("out_f0"), "sample_rate", "channels",
+        F.concat_ws("/", "file_id", "audio_file").alias("_name"), F.col("_nf").alias("n_samples")), "spans")
+    pieces = (A.cut_pieces(spans, chunks).select("file_id", "span_idx", F.col("out_f0").alias("chunk_idx"), "pcm")
+              .join(spans.select("file_id", "span_idx", "sample_rate", "channels", "_name",
+                                 (F.col("n_samples") * 2 * F.col("channels")).alias("data_bytes")), ["file_id", "span_idx"]))
+    clips = materialize(write_wav_files(pieces, folder, overwrite, key="_name", extension=""), "written-clips")
+    clips = spans.join(clips, "_name").select("file_id", F.col("span_idx").alias("cue_idx"), "n_samples", F.col("sha256").alias("audio_sha256"))
+
+    videos = media.where("kind = 'video'").select("file_id")
+    frames = K.pick_frames(cues.join(videos, "file_id", "left_semi"), t.video_stills.join(videos, "file_id", "left_semi"))
+    images = (frames.select("file_id", "cue_idx", "ts_ms")
+              .join(t.video_stills.dropDuplicates(["file_id", "ts_ms"]), ["file_id", "ts_ms"])
+              .join(cues.select("file_id", "cue_idx", "image_file"), ["file_id", "cue_idx"]))
+    images = materialize(images.withColumn("_name", F.concat_ws("/", "file_id", "image_file")), "images")
+    write_srt_files(images, folder, "_name", "image", overwrite).write.parquet(os.path.join(out_dir, "written-stills"))
+
+    made = (cues.join(images.select("file_id", "cue_idx", "ts_ms", F.sha2("image", 256).alias("image_sha256")), ["file_id", "cue_idx"], "left")
+            .join(clips, ["file_id", "cue_idx"], "left")
+            .select("file_id", "cue_idx", "image_file", "audio_file", "ts_ms", "image_sha256",
+                    F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"), "audio_sha256"))
+    made = materialize(made, "flashcard-media")
+    made.where("audio_sha256 IS NULL OR image_sha256 IS NULL").write.mode("overwrite").parquet(os.path.join(out_dir, "incomplete"))
+    return made
+
+
 def deck_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return K.deck_completeness(_clips(spark, tables_dir), t.deck_assets, current_deliveries(t.subtitle_files, ranked=False))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import deliveries as D
 from ..operators import vocabulary as V
-from ..operators.ranking import dense_rank_by
+from ..operators.study import study_rounds
 from ..session import materialize, new_output_dir
 from ..sources import index_store
 from ..sources.srt import read_srt as parse_deliveries
@@ -178,6 +178,23 @@ def extend_index(spark: SparkSession, root: str, load: DataFrame, paths: DataFra
     return changed
 
 
+def plan_study_order(spark: SparkSession, tables_dir: str, n: int = 2000) -> DataFrame:
+    """Whole job: the words beyond the ``n`` most frequent, in rounds, each met in a cue whose other words are known.
+
+    Lemmas that no round teaches have a null ``round`` and no sentence.
+    """
+    t = Tables(spark, tables_dir)
+    cues = materialize(V.build_subtitles(V.current_cues(t.subtitle_files)), "subtitles")
+    words = materialize(V.content_lemmas(V.lemmatize(cues, t.lexicon, keep=["subtitle_id"])).select("subtitle_id", "lemma"), "words")
+    frequency = V.lemma_frequency(words)
+    known = frequency.orderBy(F.desc("frequency"), "lemma").limit(n).select("lemma")
+    unknown = materialize(frequency.join(known, "lemma", "left_anti"), "unknown-lemmas")
+    learned = study_rounds(words.join(unknown.select("lemma"), "lemma", "left_semi").distinct())
+    return (unknown.join(learned, "lemma", "left").join(cues.select("subtitle_id", "text"), "subtitle_id", "left")
+            .select("lemma", "frequency", "round", F.coalesce("n_sentences", F.lit(0)).cast("long").alias("n_sentences"),
+                    "subtitle_id", "text"))
+
+
 UPDATE_CUT = "2026-04-28 00:00:00"
 
 

@@ -109,7 +109,7 @@ def render_srt(cues: DataFrame, key: str = "sub_id") -> DataFrame:
 
 def write_srt_files(docs: DataFrame, out_dir: str, name_col: str, text_col: str = "srt_text",
                     overwrite: bool = False) -> DataFrame:
-    """Write each document as ``<out_dir>/<name>``; return ``(name, path, n_bytes, written)``.
+    """Write each document (text or bytes) as ``<out_dir>/<name>``; return ``(name, path, n_bytes, written)``.
 
     Existing files are kept unless ``overwrite`` is set.  Runs in the
     executors, one Arrow batch at a time, so re-running a failed task
@@ -124,7 +124,7 @@ def write_srt_files(docs: DataFrame, out_dir: str, name_col: str, text_col: str
             rows = []
             for name, text in zip(pdf[name_col], pdf[text_col]):
                 target = os.path.join(out_dir, str(name))
-                data = text.encode("utf-8")
+                data = text.encode("utf-8") if isinstance(text, str) else bytes(text)
                 written = False
                 if overwrite or not os.path.exists(target):
                     os.makedirs(os.path.dirname(target), exist_ok=True)
