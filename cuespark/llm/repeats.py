@@ -188,7 +188,7 @@ def _bucketed(blocks: DataFrame) -> DataFrame:
     spark = blocks.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex[:12]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (blocks.write.format("parquet").bucketBy(buckets, "block").sortBy("block")
+    (blocks.write.format("parquet").option("compression", "zstd").bucketBy(buckets, "block").sortBy("block")
      .option("path", f"{checkpoint_root(spark)}/{name}").saveAsTable(name))
     return spark.table(name)
 
