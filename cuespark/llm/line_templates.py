@@ -112,13 +112,17 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float =
     assigned = materialize(kinds.repartition("leaf").sortWithinPartitions("leaf", "tokens")
                            .mapInArrow(assign_templates(similarity), schema)
                            .withColumn("kind", F.xxhash64("leaf", "tokens")).drop("tokens"), "templates")
-    recurring = (assigned.groupBy("leaf", "template")
-                 .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("first_doc").alias("first_doc"))
-                 .where((F.col("n") >= min_docs) & (F.col("low") != F.col("high"))).select("leaf", "template", "first_doc"))
-    drop = assigned.select("leaf", "template", "kind").join(recurring, ["leaf", "template"]).select("kind", "first_doc")
-    dropped = (lines.select("kind", "doc_key", "doc_id", "line").join(drop, "kind")
+    # Occurrences bound the number of documents from above, so this leaves few lines to count documents for.
+    likely = (assigned.groupBy("leaf", "template")
+              .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("first_doc").alias("first_doc"))
+              .where((F.col("n") >= min_docs) & (F.col("low") != F.col("high"))).select("leaf", "template", "first_doc"))
+    likely = assigned.select("leaf", "template", "kind").join(likely, ["leaf", "template"])
+    held = materialize(lines.select("kind", "doc_key", "doc_id", "line").join(likely, "kind").groupBy("leaf", "template", "doc_key")
+                       .agg(F.first("doc_id").alias("doc_id"), F.first("first_doc").alias("first_doc"), F.collect_set("line").alias("lines")), "held")
+    recurring = held.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
+    dropped = (held.join(recurring, ["leaf", "template"])
                .where(F.coalesce(F.col("doc_id") != F.col("first_doc"), F.col("first_doc").isNotNull()))
-               .groupBy("doc_key").agg(F.collect_set("line").alias("lines")))
+               .groupBy("doc_key").agg(F.flatten(F.collect_list("lines")).alias("lines")))
     return _without_lines(docs, key, dropped, text_col)
 
 
