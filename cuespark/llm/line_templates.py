@@ -1,8 +1,9 @@
 """Drop lines whose template recurs across documents, found with a fixed-depth template tree.
 
 A line is routed by its number of tokens and its first tokens to a leaf; tokens
-with digits count as variable.  Within a leaf, lines that agree in most tokens
-share a template whose differing tokens become variable.
+with digits count as variable where at least half of the line is words.  Within
+a leaf, lines that agree in most tokens share a template whose differing tokens
+become variable.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ..session import materialize
 from .wordhash import chunks, hash_words, mix
 
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
+_LETTER = (np.arange(256) | 32 >= 97) & (np.arange(256) | 32 <= 122) | (np.arange(256) >= 128)
 
 
 def parse_lines(texts: list[str | None], depth: int):
@@ -28,12 +30,15 @@ def parse_lines(texts: list[str | None], depth: int):
         starts, ends, hashes = hash_words(buf)
         if not len(starts):
             continue
-        digits = np.r_[0, np.cumsum(_DIGIT[buf])]
-        hashes = np.where(digits[ends] > digits[starts], np.uint64(0), hashes | np.uint64(1))
         breaks = np.flatnonzero(buf == 10)
         line = np.searchsorted(breaks, starts)
         at = np.r_[0, np.flatnonzero(np.diff(line)) + 1, len(line)]
         begin, n = at[:-1], np.diff(at)
+        digits, letters = (np.r_[0, np.cumsum(kind[buf])] for kind in (_DIGIT, _LETTER))
+        numeric = digits[ends] > digits[starts]
+        words = np.add.reduceat(~numeric & (letters[ends] > letters[starts]), begin, dtype=np.int64)
+        # In a line of mostly numbers, such as a table row, they are the content.
+        hashes = np.where(numeric & np.repeat(words * 2 >= n, n), np.uint64(0), hashes | np.uint64(1))
         leaf = mix(n.astype(np.uint64) + np.uint64(1))
         for k in range(depth):
             token = np.where(n > k, hashes[np.minimum(begin + k, len(hashes) - 1)], np.uint64(7))
@@ -57,32 +62,60 @@ def _line_rows(depth: int):
     return run
 
 
-def assign_templates(similarity: float):
+class Leaf:
+    """Templates of the distinct lines of one leaf.
+
+    A line joins a template when the fixed tokens that both have equal make up
+    the share ``similarity`` of the whole line, and also of the tokens after
+    the first ``depth``, which all lines of the leaf have in common.  Variable
+    tokens match nothing, so a template keeps that share of fixed tokens.
+    """
+
+    def __init__(self, n: int, similarity: float, depth: int):
+        self.similarity, self.depth, self.count = similarity, depth, 0
+        differ = int((n - depth) * (1 - similarity) + 1e-9)
+        # Of one part more than tokens may differ, a line and its template have one in common.
+        self.cuts = np.linspace(depth, n, differ + 2).astype(int).tolist() if differ > 0 else []
+        self.templates: list[np.ndarray] = []
+        self.having: dict[tuple[int, bytes], list[int]] = {}
+
+    def name(self, tokens: bytes) -> int:
+        """Number of the template of a line that was not seen before."""
+        if self.cuts:
+            marks = np.frombuffer(tokens, "<u2")
+            parts = [(a, tokens[2 * a:2 * b]) for a, b in zip(self.cuts[:-1], self.cuts[1:])]
+            near = sorted({t for part in parts for t in self.having.get(part, ())})
+            if near:
+                equal = (np.stack([self.templates[t] for t in near]) == marks) & (marks != 0)
+                share = np.minimum(equal.mean(axis=1), equal[:, self.depth:].mean(axis=1))
+                best = int(share.argmax())
+                if share[best] >= self.similarity:
+                    self.templates[near[best]] = np.where(equal[best], marks, 0).astype("<u2")
+                    return near[best]
+            for part in parts:
+                self.having.setdefault(part, []).append(self.count)
+            self.templates.append(marks)
+        self.count += 1
+        return self.count - 1
+
+
+def assign_templates(similarity: float, depth: int):
     """Distinct lines sorted by leaf to their templates; a line alone in its leaf is its own template."""
     def run(batches: Iterator[pa.RecordBatch]):
-        last, templates = None, None  # the leaf that the previous batch ended in, and its templates
+        last, leaf = None, None  # the leaf that the previous batch ended in, and its templates
         for batch in batches:
             leaves, tokens = batch.column(0).to_numpy(), batch.column(1)
             names = np.zeros(len(leaves), np.int32)
             bounds = np.r_[0, np.flatnonzero(leaves[1:] != leaves[:-1]) + 1, len(leaves)]
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 if leaves[start] != last:
-                    templates = None
+                    leaf = None
                     if end - start == 1 and end < len(leaves):
                         continue
                 for i in range(start, end):
-                    marks = np.frombuffer(tokens[i].as_py(), "<u2")
-                    if templates is None:
-                        templates = marks[None, :].copy()
-                        continue
-                    same = ((templates == marks) | (templates == 0)).mean(axis=1)
-                    best = int(same.argmax())
-                    if same[best] >= similarity:
-                        templates[best][templates[best] != marks] = 0
-                    else:
-                        best = len(templates)
-                        templates = np.concatenate([templates, marks[None, :]])
-                    names[i] = best
+                    line = tokens[i].as_py()
+                    leaf = leaf or Leaf(len(line) // 2, similarity, depth)
+                    names[i] = leaf.name(line)
             last = leaves[-1] if len(leaves) else last
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens, pa.array(names), *batch.columns[2:]],
                                              names=["leaf", "tokens", "template", *batch.schema.names[2:]])
@@ -110,7 +143,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float =
                                                 F.max("doc_key").alias("high"), F.min("doc_id").alias("first_doc"))
     schema = T.StructType([*T.StructType.fromDDL("leaf long, tokens binary, template int").fields, *kinds.schema.fields[2:]])
     assigned = materialize(kinds.repartition("leaf").sortWithinPartitions("leaf", "tokens")
-                           .mapInArrow(assign_templates(similarity), schema)
+                           .mapInArrow(assign_templates(similarity, depth), schema)
                            .withColumn("kind", F.xxhash64("leaf", "tokens")).drop("tokens"), "templates")
     # Occurrences bound the number of documents from above, so this leaves few lines to count documents for.
     likely = (assigned.groupBy("leaf", "template")

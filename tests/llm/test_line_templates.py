@@ -12,3 +12,19 @@ def test_documents_count_not_occurrences(spark):
     two = ["chorus line\nchorus line\nchorus line", "chorus line\nverse"]
     assert left(spark, two) == two
     assert left(spark, [*two, "chorus line"]) == [two[0], "verse", ""]
+
+
+def test_lines_that_differ_in_words_stay(spark):
+    eight = "we met him there {} {} {} {}"
+    drift = [eight.format(*w.split()) for w in ("on a cold night", "on a cold day", "on a warm day", "in a warm day", "under some old bridge")]
+    five = [f"my favourite fruit is {w}" for w in ("apple", "pear", "plum", "fig")]
+    rows = ["12 | 40 | 7 | 19", "13 | 41 | 8 | 20", "14 | 42 | 9 | 21", "15 | 43 | 10 | 22"]
+    for texts in (drift, five, rows):
+        assert left(spark, texts) == texts
+
+
+def test_templates_keep_their_fixed_share(spark):
+    line = "this site uses cookies to give {} the best experience on every {} page"
+    near = [line.format(a, b) for a, b in (("you", "new"), ("them", "new"), ("us", "old"), ("me", "odd"))]
+    assert left(spark, near) == [near[0], "", "", ""]
+    assert left(spark, [f"Page {i} of 30" for i in range(4)]) == ["Page 0 of 30", "", "", ""]
