@@ -123,10 +123,12 @@ def assign_templates(similarity: float, depth: int):
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float = 0.8, depth: int = 4,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         id_col: str = "doc_id", text_col: str = "text", long_line: int = 20) -> DataFrame:
     """The documents with recurring lines removed from all but the first document (smallest id) that holds them.
 
-    A template recurs when at least ``min_docs`` documents hold it.  Returns
+    A template recurs when at least ``min_docs`` documents hold it.  Of lines
+    with ``long_line`` tokens or more, which hardly meet by chance, two
+    documents are enough if all but their numbers is equal.  Returns
     ``row`` (the input row with the shorter text), ``n_lines`` dropped and
     ``n_chars`` removed.  Every document stays, if need be with an empty text;
     null and empty texts stay as they are.  Rows equal in id and text count as
@@ -144,18 +146,25 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float =
     schema = T.StructType([*T.StructType.fromDDL("leaf long, tokens binary, template int").fields, *kinds.schema.fields[2:]])
     assigned = materialize(kinds.repartition("leaf").sortWithinPartitions("leaf", "tokens")
                            .mapInArrow(assign_templates(similarity, depth), schema)
-                           .withColumn("kind", F.xxhash64("leaf", "tokens")).drop("tokens"), "templates")
+                           .withColumn("kind", F.xxhash64("leaf", "tokens"))
+                           .withColumn("copied", (F.octet_length("tokens") >= 2 * long_line) & (F.col("low") != F.col("high")))
+                           .drop("tokens"), "templates")
+    def later(first):
+        return F.coalesce(F.col("doc_id") != F.col(first), F.col(first).isNotNull())
+
     # Occurrences bound the number of documents from above, so this leaves few lines to count documents for.
     likely = (assigned.groupBy("leaf", "template")
-              .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("first_doc").alias("first_doc"))
-              .where((F.col("n") >= min_docs) & (F.col("low") != F.col("high"))).select("leaf", "template", "first_doc"))
-    likely = assigned.select("leaf", "template", "kind").join(likely, ["leaf", "template"])
+              .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("first_doc").alias("first_doc"),
+                   F.max("copied").alias("any_copied"))
+              .where((F.col("n") >= min_docs) & (F.col("low") != F.col("high")) | F.col("any_copied")).select("leaf", "template", "first_doc"))
+    likely = assigned.select("leaf", "template", "kind", F.when(F.col("copied"), F.col("first_doc")).alias("first_copy")).join(likely, ["leaf", "template"])
     held = materialize(lines.select("kind", "doc_key", "doc_id", "line").join(likely, "kind").groupBy("leaf", "template", "doc_key")
-                       .agg(F.first("doc_id").alias("doc_id"), F.first("first_doc").alias("first_doc"), F.collect_set("line").alias("lines")), "held")
+                       .agg(F.first("doc_id").alias("doc_id"), F.first("first_doc").alias("first_doc"), F.collect_set("line").alias("lines"),
+                            F.collect_set(F.when(later("first_copy"), F.col("line"))).alias("copies")), "held")
     recurring = held.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
-    dropped = (held.join(recurring, ["leaf", "template"])
-               .where(F.coalesce(F.col("doc_id") != F.col("first_doc"), F.col("first_doc").isNotNull()))
-               .groupBy("doc_key").agg(F.flatten(F.collect_list("lines")).alias("lines")))
+    dropped = (held.join(recurring, ["leaf", "template"], "left")
+               .select("doc_key", F.when(F.col("docs").isNotNull() & later("first_doc"), F.col("lines")).otherwise(F.col("copies")).alias("lines"))
+               .where(F.size("lines") > 0).groupBy("doc_key").agg(F.flatten(F.collect_list("lines")).alias("lines")))
     return _without_lines(docs, key, dropped, text_col)
 
 

@@ -28,3 +28,8 @@ def test_templates_keep_their_fixed_share(spark):
     near = [line.format(a, b) for a, b in (("you", "new"), ("them", "new"), ("us", "old"), ("me", "odd"))]
     assert left(spark, near) == [near[0], "", "", ""]
     assert left(spark, [f"Page {i} of 30" for i in range(4)]) == ["Page 0 of 30", "", "", ""]
+
+
+def test_two_documents_are_enough_for_long_lines(spark):
+    long, short = " ".join(f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"), "a short line"
+    assert left(spark, [f"{long}\n{short}", f"{short}\n{long}\nend"]) == [f"{long}\n{short}", f"{short}\nend"]
