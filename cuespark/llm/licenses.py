@@ -92,8 +92,29 @@ class TemplateIndex:
                 bands.append((salt, seen, values))
             self.levels.append((step, bands, own))
 
-    def find(self, hashes: np.ndarray, min_containment: float) -> list[tuple]:
-        """``(license, first shingle, last shingle, containment)`` of every notice found; of overlapping ones the fullest."""
+    def _runs(self, hashes: np.ndarray, begin: int, notice: int, min_containment: float):
+        """Runs of about the notice's length that hold enough of its shingles and do not overlap: fullest, then shortest first."""
+        _, wanted, size = self.notices[notice]
+        hits = np.flatnonzero(np.isin(hashes, wanted))
+        values, runs = hashes[hits], []
+        if len(np.unique(values)) < min_containment * len(wanted):
+            return
+        ends = np.searchsorted(hits, hits + math.ceil(size * 1.25))
+        for i, end in enumerate(ends.tolist()):
+            _, at = np.unique(values[i:end], return_index=True)
+            if len(at) >= min_containment * len(wanted):
+                runs.append((-len(at), int(hits[i + at.max()] - hits[i]), int(hits[i])))
+        taken: list[tuple] = []
+        for n, length, first in sorted(runs):
+            if not any(a <= first + length and first <= b for a, b in taken):
+                taken.append((first, first + length))
+                yield -n / len(wanted), begin + first, begin + first + length, notice
+
+    def find(self, hashes: np.ndarray, owner: np.ndarray, min_containment: float) -> list[tuple]:
+        """``(license, first shingle, last shingle, containment)`` of every notice found; of overlapping ones the fullest.
+
+        ``owner`` is the text of each shingle, in ascending order; a notice lies within one text.
+        """
         candidates = set()
         for step, bands, own in self.levels:
             blocks = np.arange(0, len(hashes), step)
@@ -104,16 +125,10 @@ class TemplateIndex:
                     candidates.update((own[p][0], w * step - own[p][1], step) for p in np.flatnonzero(values == window[w]))
         found = set()
         for notice, at, step in candidates:
-            _, wanted, size = self.notices[notice]
-            begin, reach = max(0, at), math.ceil(size * 1.25)
-            region = hashes[begin:at + 2 * step + reach]
-            hits = np.flatnonzero(np.isin(region, wanted))
-            best = (0.0, 0, 0)
-            for i in hits.tolist():  # the run of about the notice's length that holds most of its shingles
-                inside = hits[(hits >= i) & (hits < i + reach)]
-                best = max(best, (len(np.unique(region[inside])) / len(wanted), -(begin + i), begin + int(inside[-1])))
-            if best[0] >= min_containment:
-                found.add((best[0], -best[1], best[2], notice))
+            begin, end = max(0, at), min(len(hashes), at + 2 * step + math.ceil(self.notices[notice][2] * 1.25))
+            cuts = [begin, *(np.flatnonzero(np.diff(owner[begin:end])) + begin + 1).tolist(), end]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                found.update(self._runs(hashes[a:b], a, notice, min_containment))
         taken: list[tuple] = []
         for share, first, last, notice in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[3])):
             if not any(a <= last and first <= b for _, a, b, _ in taken):
@@ -141,14 +156,13 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
             owner = np.searchsorted(opens, starts, "right") - 1
             # Shingles that run over the end of a text get a value that no notice has (not 0: it would be every minimum).
             hashes = np.where(np.searchsorted(opens, ends, "left") - 1 == owner, hashes, np.uint64(0x5DEECE66D1234567))
-            for name, a, b, share in index.find(hashes, min_containment) if len(hashes) else []:
+            for name, a, b, share in index.find(hashes, owner, min_containment) if len(hashes) else []:
                 doc = int(owner[a])
-                if owner[b] == doc:
-                    raw = raws[doc]
-                    begin, end = int(starts[a] - opens[doc]), int(ends[b] - opens[doc])
-                    start = len(raw[:begin].decode("utf-8", "ignore"))
-                    out[first + doc].append({"license": name, "start": start, "stop": start + len(raw[begin:end].decode("utf-8", "ignore")),
-                                             "containment": share})
+                raw = raws[doc]
+                begin, end = int(starts[a] - opens[doc]), int(ends[b] - opens[doc])
+                start = len(raw[:begin].decode("utf-8", "ignore"))
+                out[first + doc].append({"license": name, "start": start, "stop": start + len(raw[begin:end].decode("utf-8", "ignore")),
+                                         "containment": share})
         return [out]
 
     found = map_texts(docs, compute, "found array<struct<license string, start int, stop int, containment double>>", text_col, keep)
