@@ -26,7 +26,35 @@ LEVELS = ((1, 1), (4, 2), (16, 5), (64, 17))
 MISS = 1e-3
 _SPACE = ~np.isin(np.arange(256), _WORD_BYTES)
 
-# Common notices, as they stand in files and on pages.
+
+def _gnu(kind: str, version: str, mark: str = ",") -> list[str]:
+    """Short form, file header and title of a license of the GNU family."""
+    return [f"licensed under the GNU {kind} License, version {version}",
+            f"under the terms of the GNU {kind} License as published by the Free Software Foundation{mark} either version {version} of the "
+            "License, or (at your option) any later version.",
+            f"GNU {kind} License Version {version}, {_DATES[kind, version]}"]
+
+
+def _creative_commons(code: str, name: str, version: str) -> list[str]:
+    port = "International" if version == "4.0" else "Unported"
+    return [f"Licensed under CC {code} {version}", f"licensed under a Creative Commons {name} {version} {port} License"]
+
+
+_DATES = {("General Public", "2"): "June 1991", ("General Public", "3"): "29 June 2007", ("Affero General Public", "3"): "19 November 2007",
+          ("Library General Public", "2"): "June 1991", ("Lesser General Public", "2.1"): "February 1999",
+          ("Lesser General Public", "3"): "29 June 2007"}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met")
+_BSD_CLAUSES = (": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                "disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_ADVERTISING = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                    "This product includes software developed by ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+
+# Common notices, as they stand in files and on pages.  Where licenses share sentences, the one whose text explains more of
+# the passage is reported, so each has the clauses that tell it from its relatives.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -38,22 +66,51 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
         "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version."],
-    "GPL-2.0": [
-        "licensed under the GNU General Public License, version 2",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the "
-        "License, or (at your option) any later version."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met"],
+    "GPL-3.0": _gnu("General Public", "3"),
+    "GPL-2.0": _gnu("General Public", "2", ";"),
+    "AGPL-3.0": _gnu("Affero General Public", "3"),
+    "LGPL-3.0": _gnu("Lesser General Public", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public", "2.1", ";"),
+    "LGPL-2.0": _gnu("Library General Public", "2", ";"),
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", _BSD + _BSD_CLAUSES],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", _BSD, _BSD + _BSD_CLAUSES + "3. " + _BSD_NAMES],
+    "BSD-4-Clause": [_BSD + _BSD_CLAUSES + _BSD_ADVERTISING + "the organization. 4. " + _BSD_NAMES],
+    "ISC": [
+        "Released under the ISC License", "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+        "compiled binary, for any purpose, commercial or non-commercial, and by any means."],
+    "Zlib": [
+        "Licensed under the zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely, subject to the following restrictions"],
+    "BSL-1.0": [
+        "under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"],
+    "EPL-1.0": [
+        "licensed under the Eclipse Public License 1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies "
+        "this distribution"],
+    "EPL-2.0": [
+        "licensed under the Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    **{f"CC-{code}-{version}": _creative_commons(code, name, version) for version in ("3.0", "4.0") for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivs"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"))},
 }
+for _code in ("BY-ND", "BY-NC-ND"):  # the word that version 4.0 has for it
+    NOTICES[f"CC-{_code}-4.0"][1] = NOTICES[f"CC-{_code}-4.0"][1].replace("NoDerivs", "NoDerivatives")
 
 
 def shingles(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +168,7 @@ class TemplateIndex:
                 yield -n / len(wanted), begin + first, begin + first + length, notice
 
     def find(self, hashes: np.ndarray, owner: np.ndarray, min_containment: float) -> list[tuple]:
-        """``(license, first shingle, last shingle, containment)`` of every notice found; of overlapping ones the fullest.
+        """``(license, first shingle, last shingle, containment)`` of every notice found; of overlapping ones that with most shingles.
 
         ``owner`` is the text of each shingle, in ascending order; a notice lies within one text.
         """
@@ -130,7 +187,7 @@ class TemplateIndex:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 found.update(self._runs(hashes[a:b], a, notice, min_containment))
         taken: list[tuple] = []
-        for share, first, last, notice in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[3])):
+        for share, first, last, notice in sorted(found, key=lambda f: (-f[0] * len(self.notices[f[3]][1]), -f[0], f[1] - f[2], f[3], f[1])):
             if not any(a <= last and first <= b for _, a, b, _ in taken):
                 taken.append((self.notices[notice][0], first, last, share))
         return sorted(taken, key=lambda t: t[1])
