@@ -54,7 +54,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray
 
-    def mixtures(self, texts: list[str | None], most: int = 3, rounds: int = 8, penalty: float = 2.0) -> np.ndarray:
+    def mixtures(self, texts: list[str | None], rounds: int = 8, penalty: float = 2.0) -> np.ndarray:
         """Language proportions of each text; all zero for texts without letters."""
         out = np.zeros((len(texts), len(self.languages)))
         if not len(self.languages):
@@ -63,10 +63,11 @@ class LanguageModel:
             if len(starts):
                 own, at = np.unique(owner, return_index=True)
                 likelihood = np.add.reduceat(self.table[grams], starts, axis=0)
-                out[first + own] = self._choose(likelihood, at, most, rounds, penalty)
+                out[first + own] = self._choose(likelihood, at, rounds, penalty)
         return out
 
-    def _choose(self, likelihood, at, most, rounds, penalty):
+    def _choose(self, likelihood, at, rounds, penalty):
+        """Weights of the set of each text's likeliest languages whose size explains it best, less the penalty."""
         top = likelihood.max(axis=1, keepdims=True)
         words = np.exp(likelihood - top)
         size = np.diff(np.r_[at, len(words)])
@@ -80,15 +81,21 @@ class LanguageModel:
 
         full = fit(np.full((len(at), words.shape[1]), 1 / words.shape[1]), rounds)
         rank = np.argsort(np.argsort(-full, axis=1), axis=1)
-        best, value = None, None
-        for n in range(1, min(most, words.shape[1]) + 1):
-            weights = np.where(rank < n, full + 1e-9, 0)
+        best, value, chosen = np.zeros_like(full), np.full(len(at), -np.inf), np.zeros(len(at), int)
+        own = np.arange(len(at))  # texts whose value may still rise
+        for n in range(1, words.shape[1] + 1):
+            going = n - chosen[own] <= 2 if n > 3 else np.ones(len(own), bool)  # one size that explains less may precede a better one
+            if not going.all():
+                own, words, size = own[going], words[np.repeat(going, size)], size[going]
+                at = np.cumsum(size) - size
+            if not len(own):
+                break
+            weights = np.where(rank[own] < n, full[own] + 1e-9, 0)
             weights = fit(weights / weights.sum(axis=1, keepdims=True), 0 if n == 1 else 3)
             total = np.add.reduceat(np.log((words * np.repeat(weights, size, axis=0)).sum(axis=1) + 1e-30), at)
             total -= penalty * (n - 1) * np.log(size + 1)
-            better = np.ones(len(at), bool) if best is None else total > value
-            best = weights if best is None else np.where(better[:, None], weights, best)
-            value = total if value is None else np.maximum(value, total)
+            better = total > value[own]
+            best[own[better]], value[own[better]], chosen[own[better]] = weights[better], total[better], n
         return best
 
 
