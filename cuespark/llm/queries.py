@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, licenses, line_templates, logbilinear, neighbours, packing, repeats, simhash, toxicity
+from . import decontaminate, language, licenses, line_templates, logbilinear, neighbours, packing, phrases, pieces, repeats, simhash, toxicity
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -94,3 +94,49 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.stop - s.start)"), F.lit(0)).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_model_file(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    tokens = pieces.encode_texts(read_table(spark, tables_dir, "documents"), piece_model_file(), keep=["doc_id"])
+    return pieces.decode_ids(tokens, piece_model_file()).select(
+        "row.doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in the documents of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents")).withColumnRenamed("grp", "lang")
+
+
+# Counts every phrase length by itself.
+DOCUMENT_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, doc_id, unnest(regexp_split_to_array(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece FROM documents),
+words AS (SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS w FROM pieces),
+places AS (SELECT lang, w, unnest(range(1, len(w) + 1)) AS i FROM words),
+counts AS (
+  SELECT lang, m AS words, array_to_string(w[i:i + m - 1], ' ') AS phrase, count(*) AS f
+  FROM (SELECT *, unnest(range(1, least(3, len(w) - i + 1) + 1)) AS m FROM places) GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE words = 1 GROUP BY lang),
+common AS (SELECT * FROM counts WHERE f >= 10),
+cuts AS (
+  SELECT lang, words, phrase, f AS a, unnest(range(1, words)) AS k, string_split(phrase, ' ') AS w FROM common WHERE words > 1),
+parts AS (SELECT *, array_to_string(w[1:k], ' ') AS head, array_to_string(w[k + 1:], ' ') AS tail FROM cuts),
+scores AS (
+  SELECT p.lang, p.words, p.phrase, a, k, h.f AS l, t.f AS r, ((1000000::HUGEINT * a * a) // (h.f::HUGEINT * t.f))::BIGINT AS score
+  FROM parts p JOIN common h ON h.lang = p.lang AND h.phrase = p.head JOIN common t ON t.lang = p.lang AND t.phrase = p.tail),
+lowest AS (SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1),
+inner_pairs AS (
+  SELECT lang, unnest([array_to_string(w[1:2], ' '), array_to_string(w[2:3], ' ')]) AS phrase, a AS longer FROM cuts WHERE words = 3),
+longest AS (SELECT lang, phrase, max(longer) AS longer FROM inner_pairs GROUP BY ALL),
+kept AS (SELECT s.* FROM lowest s LEFT JOIN longest USING (lang, phrase) WHERE longer IS NULL OR 100 * longer < 50 * a)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
