@@ -7,8 +7,9 @@ their leading words gives its count.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,24 +17,80 @@ from ..session import materialize
 
 # Characters that end a piece of text, and those that separate words within it.
 BREAKS = r"[.,;:!?\x0A-\x0D]"
-SPACES = r"[ \t]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPACES = r"[ \t]"
+# About so many bytes of text are counted before their windows are sent on.
+CHUNK_BYTES = 8 << 20
 
 
-def count_windows(docs: DataFrame, length: int, text_col: str = "text", group_col: str = "lang") -> DataFrame:
-    """``grp, w1 .. wN, n``: every distinct window of ``length`` words in a group and how often it occurs.
+def lead_windows(texts: pa.Array, length: int, buckets: int) -> tuple[pa.Array, pa.Array]:
+    """Distinct windows of ``length`` words in the texts, as lines ``count word word ...`` joined per bucket.
 
     A window starts at every word and never reaches into the next piece of
-    text; missing words are empty.
+    text; missing words are empty.  All windows that begin with the same
+    ``length - 1`` words are in one bucket.
+    """
+    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), BREAKS).flatten()
+    split = pc.split_pattern_regex(pieces, SPACES)
+    place, words = pc.list_parent_indices(split), split.flatten()
+    real = pc.not_equal(words, "")
+    place, coded = place.filter(real).to_numpy(), words.filter(real).dictionary_encode()
+    names = pa.concat_arrays([pa.array([""], coded.dictionary.type), coded.dictionary])
+    first = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    leads = [first]
+    for k in range(1, length):
+        lead = np.zeros_like(first)
+        same = place[k:] == place[:-k]
+        lead[:len(same)][same] = first[k:][same]
+        leads.append(lead)
+    code = first
+    for lead in leads[1:]:
+        _, at, code, count = np.unique(code * len(names) + lead, return_index=True, return_inverse=True, return_counts=True)
+    mixed = np.zeros(len(at), np.uint64)
+    hashes = _name_hashes(names)
+    for lead in leads[:-1]:
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[lead[at]]
+    bucket = ((mixed >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    lines = pc.binary_join_element_wise(pa.array(count[order]).cast(names.type), *[names.take(pa.array(lead[at[order]])) for lead in leads], " ")
+    own, begin = np.unique(bucket[order], return_index=True)
+    ends = pa.array(np.r_[begin, len(order)].astype(np.int32))
+    return pa.array(own), pc.binary_join(pa.ListArray.from_arrays(ends, lines), "\n")
+
+
+def _name_hashes(names: pa.Array) -> np.ndarray:
+    """The same 64-bit number for a word in every process."""
+    import xxhash
+
+    return np.array([xxhash.xxh3_64_intdigest(n) for n in names.to_pylist()], np.uint64)
+
+
+def count_windows(docs: DataFrame, length: int, text_col: str = "text", group_col: str = "lang") -> DataFrame:
+    """``grp, bucket, w1 .. wN, n``: windows of ``length`` words and how often they occur, one row for each.
+
+    Windows are counted chunk by chunk first, so a very frequent one is a few
+    rows only; they travel as lines of text, a third of the size of rows.
     """
-    pieces = docs.select(F.coalesce(F.col(f"`{group_col}`").cast("string"), F.lit("und")).alias("grp"),
-                         F.explode(F.split(F.translate(F.col(f"`{text_col}`").cast("string"), UPPER, LOWER), BREAKS)).alias("piece"))
-    words = pieces.select("grp", F.filter(F.split("piece", SPACES), lambda w: w != "").alias("w1"))
-    leads = words.select("grp", F.inline(F.arrays_zip(
-        "w1", *[F.slice("w1", k + 1, F.greatest(F.size("w1") - k, F.lit(0))).alias(f"w{k + 1}") for k in range(1, length)])))
-    names = [f"w{k + 1}" for k in range(length)]
-    padded = leads.select("grp", "w1", *[F.coalesce(w, F.lit("")).alias(w) for w in names[1:]])
-    return padded.groupBy("grp", *names).agg(F.count(F.lit(1)).alias("n"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    source = docs.select(F.coalesce(F.col(f"`{group_col}`").cast("string"), F.lit("und")).alias("grp"),
+                         F.col(f"`{text_col}`").cast("string").alias("text"))
+
+    def run(batches):
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.searchsorted(sizes, np.arange(CHUNK_BYTES, (sizes[-1] if len(sizes) else 0), CHUNK_BYTES)) + 1
+            for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                rows = batch.slice(begin, end - begin)
+                for grp in rows.column(0).unique():
+                    bucket, lines = lead_windows(rows.column(1).filter(pc.equal(rows.column(0), grp)).drop_null(), length, buckets)
+                    yield pa.RecordBatch.from_arrays([pa.array([grp.as_py()] * len(bucket), pa.string()), bucket, lines.cast(pa.string())],
+                                                     names=["grp", "bucket", "lines"])
+
+    line = F.split("line", " ")
+    words = [f"w{k}" for k in range(1, length + 1)]
+    return (source.mapInArrow(run, "grp string, bucket int, lines string").repartition("bucket")
+            .select("grp", "bucket", F.explode(F.split("lines", "\n")).alias("line"))
+            .select("grp", "bucket", line[0].cast("long").alias("n"), *[line[k + 1].alias(w) for k, w in enumerate(words)])
+            .groupBy("bucket", "grp", *words).agg(F.sum("n").alias("n")))
 
 
 def count_phrases(windows: DataFrame, length: int, min_count: int) -> DataFrame:
@@ -41,15 +98,18 @@ def count_phrases(windows: DataFrame, length: int, min_count: int) -> DataFrame:
 
     The row without words holds the number of all words of the group.
     """
-    names = [f"w{k + 1}" for k in range(length)]
-    # The full windows are counted already; only their beginnings are left to sum.
-    sums = windows.rollup("grp", *names[:-1]).agg(F.sum("n").alias("f"))
-    shorter = sums.select("grp", *[F.col(w) for w in names[:-1]], F.lit(None).cast("string").alias(names[-1]), "f")
-    found = shorter.union(windows.select("grp", *names, F.col("n").alias("f")))
-    n_words = reduce(lambda a, b: a + b, [F.col(w).isNotNull().cast("int") for w in names])
-    padded = reduce(lambda a, b: a | b, [F.coalesce(F.col(w) == "", F.lit(False)) for w in names])
-    return (found.where(F.col("grp").isNotNull() & ~padded & ((F.col("f") >= min_count) | F.col("w1").isNull()))
-            .select("grp", n_words.alias("words"), F.concat_ws(" ", *names).alias("phrase"), "f"))
+    names = [f"w{k}" for k in range(1, length + 1)]
+    # Rare endings matter only to the sums over shorter beginnings, so they are taken together before rows travel again.
+    begins = F.sum("n").over(Window.partitionBy("bucket", "grp", *names[:-1]))
+    known = windows.withColumn("begins", begins)
+    common = known.select("bucket", "grp", *names[:-2], F.when(F.col("begins") >= min_count, F.col(names[-2])).otherwise("").alias(names[-2]),
+                          F.when(F.col("n") >= min_count, F.col(names[-1])).otherwise("").alias(names[-1]), "n")
+    few = common.groupBy("bucket", "grp", *names).agg(F.sum("n").alias("n"))
+    sums = few.rollup("grp", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
+    words = F.lit(length) - F.bit_count("left_out")
+    last = F.coalesce(*[F.col(w) for w in reversed(names)], F.lit("all"))
+    return (sums.where(F.col("grp").isNotNull() & (last != "") & ((F.col("f") >= min_count) | F.col("w1").isNull()))
+            .select("grp", words.cast("int").alias("words"), F.concat_ws(" ", *names).alias("phrase"), "f"))
 
 
 def rank_phrases(counted: DataFrame, max_words: int, covered_percent: int = 50, top: int = 2000) -> DataFrame:

@@ -43,10 +43,10 @@ def test_plain_counts_at_every_length(spark):
 
 
 def test_scores_past_64_bits(spark):
-    windows = spark.createDataFrame([("en", "a", "b", 3_000_000_000_000)], "grp string, w1 string, w2 string, n long")
-    windows = windows.union(spark.createDataFrame([("en", "b", "", 3_000_000_000_000)], windows.schema))
+    many = 3_000_000_000_000
+    windows = spark.createDataFrame([(0, "en", "a", "b", many), (1, "en", "b", "", many)], "bucket int, grp string, w1 string, w2 string, n long")
     found = phrases.rank_phrases(phrases.count_phrases(windows, 2, 10), 2).first()
-    assert (found.a, found.score, found.n) == (3_000_000_000_000, 1_000_000, 6_000_000_000_000)
+    assert (found.a, found.score, found.n) == (many, 1_000_000, 2 * many)
 
 
 def test_documents_against_sql(spark, sf_tiny):
