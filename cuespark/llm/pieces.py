@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from .rows import map_texts
 
 SPACE = "▁"
 # Stretches of up to this many characters are remembered, so many of them per worker process.
-SHORT, REMEMBERED = 32, 700_000
+SHORT, REMEMBERED = 32, 250_000
 
 
 def splitter(symbols: Sequence[str]) -> re.Pattern:
@@ -49,7 +50,6 @@ class PieceModel:
     """
 
     def __init__(self, path: str):
-        import ahocorasick
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -67,17 +67,32 @@ class PieceModel:
         self.surface[model.unk_id()] = " ⁇ ".encode()
         for byte, i in of_byte.items():
             self.surface[i] = bytes([byte])
-        # Characters that only occur inside longer pieces can be left over, so they are symbols too.
-        id_of = {p: i for i, p in enumerate(names) if not special[i]}
-        self.symbols = sorted(id_of.keys() | {c for p in id_of for c in p})
-        self.ids = [np.array([id_of[s]], "<u4").tobytes() if s in id_of else self._bytes(s) for s in self.symbols]
-        self.pieces = ahocorasick.Automaton()
-        for number, symbol in enumerate(self.symbols):
-            self.pieces.add_word(symbol, (number, len(symbol)))
-        self.pieces.make_automaton()
+        self.id_of = {p: i for i, p in enumerate(names) if not special[i]}
         self.fitting: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
-        self.stretches = splitter(self.symbols).findall
+
+    @cached_property
+    def symbols(self) -> list[str]:
+        """Pieces, and characters that only occur inside longer pieces, as these can be left over."""
+        return sorted(self.id_of.keys() | {c for p in self.id_of for c in p})
+
+    @cached_property
+    def ids(self) -> list[bytes]:
+        return [np.array([self.id_of[s]], "<u4").tobytes() if s in self.id_of else self._bytes(s) for s in self.symbols]
+
+    @cached_property
+    def pieces(self):
+        import ahocorasick
+
+        found = ahocorasick.Automaton()
+        for number, symbol in enumerate(self.symbols):
+            found.add_word(symbol, (number, len(symbol)))
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def stretches(self):
+        return splitter(self.symbols).findall
 
     def _bytes(self, text: str) -> bytes:
         return self.byte_ids[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tobytes()
@@ -118,7 +133,7 @@ class PieceModel:
         """Little-endian unsigned 32-bit ids of the text between the begin and end ids."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if len(self.fitting) > 10 * REMEMBERED:
+        if len(self.fitting) > 2 * REMEMBERED:
             self.fitting.clear()
         known, found = self.known, [np.array([self.begin], "<u4").tobytes()]
         for stretch in self.stretches(SPACE + text.replace(" ", SPACE)) if text else ():
@@ -172,7 +187,9 @@ def decode_ids(tokens: DataFrame, model_path: str, ids_col: str = "token_ids", t
     def run(batches):
         model = load_model(model_path)
         for batch in batches:
-            texts = pa.array([model.decode(ids) for ids in batch.column(batch.num_columns - 1).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=schema.names)
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                texts = pa.array([model.decode(ids) for ids in rows.column(rows.num_columns - 1).to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], texts], names=schema.names)
 
     return source.mapInArrow(run, schema)
