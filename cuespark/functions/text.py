@@ -39,6 +39,12 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
 
 
+def spoken_words(col: Column) -> Column:
+    """Lower-cased tokens of a cue's text as it is heard: without its ``<...>`` tags; none for null."""
+    plain = F.regexp_replace(nfc(F.coalesce(col, F.lit(""))), "<[^>]*>", " ")
+    return F.transform(tokens(plain), F.lower)
+
+
 def nfc(col: Column) -> Column:
     """Unicode NFC normalization, inside the JVM.
 

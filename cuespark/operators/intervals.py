@@ -26,9 +26,9 @@ def pad_intervals(cues: DataFrame, padding_ms: int = DEFAULT_PADDING_MS, key: st
                     (F.col("end_ms") + F.lit(padding_ms)).cast("long").alias("pad_end_ms")))
 
 
-def merge_intervals(intervals: DataFrame, key: str = "sub_id", start: str = "pad_start_ms",
-                    end: str = "pad_end_ms", order_tie: str = "cue_idx") -> DataFrame:
-    """Spans ``(key, span_idx, start_ms, end_ms, n_cues)`` of strictly overlapping intervals.
+def number_spans(intervals: DataFrame, key: str = "sub_id", start: str = "pad_start_ms",
+                 end: str = "pad_end_ms", order_tie: str = "cue_idx") -> DataFrame:
+    """``intervals`` with ``span_idx``, the span of strictly overlapping intervals that each belongs to.
 
     An interval joins the current span when it starts before the largest end
     seen so far; touching intervals stay apart.
@@ -37,13 +37,38 @@ def merge_intervals(intervals: DataFrame, key: str = "sub_id", start: str = "pad
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     flagged = intervals.withColumn("_prev_end", F.max(end).over(before)).withColumn(
         "_new", F.when(F.col("_prev_end").isNull() | (F.col(start) >= F.col("_prev_end")), 1).otherwise(0))
-    numbered = flagged.withColumn(
+    return flagged.withColumn(
         "span_idx", (F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("long"))
-    return (numbered.groupBy(key, "span_idx")
+
+
+def merge_intervals(intervals: DataFrame, key: str = "sub_id", start: str = "pad_start_ms",
+                    end: str = "pad_end_ms", order_tie: str = "cue_idx") -> DataFrame:
+    """Spans ``(key, span_idx, start_ms, end_ms, n_cues)`` of strictly overlapping intervals; see ``number_spans``."""
+    return (number_spans(intervals, key, start, end, order_tie).groupBy(key, "span_idx")
             .agg(F.min(start).cast("long").alias("start_ms"), F.max(end).cast("long").alias("end_ms"),
                  F.count(F.lit(1)).cast("long").alias("n_cues")))
 
 
+OVERLAP_BUCKET_MS = 60_000
+
+
+def overlapping(a: DataFrame, b: DataFrame, key: str = "file_id", bucket_ms: int = OVERLAP_BUCKET_MS) -> DataFrame:
+    """Pairs of intervals of one ``key`` that share time, with ``shared_ms``.
+
+    Both sides have ``key``, ``start_ms`` and ``end_ms``; columns besides
+    these are kept and must differ.  An equi-join on fixed stretches of time:
+    a pair meets in the stretch that holds the start of what it shares.
+    """
+    def spread(df, tag):
+        first, last = F.floor(F.col("start_ms") / bucket_ms), F.floor((F.col("end_ms") - 1) / bucket_ms)
+        return (df.where("end_ms > start_ms").withColumn("_b", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+                .withColumnsRenamed({"start_ms": f"_{tag}0", "end_ms": f"_{tag}1"}))
+
+    low = F.greatest("_a0", "_b0")
+    return (spread(a, "a").join(spread(b, "b"), [key, "_b"]).withColumn("shared_ms", F.least("_a1", "_b1") - low)
+            .where((F.col("shared_ms") > 0) & (F.floor(low / bucket_ms) == F.col("_b"))).drop("_b", "_a0", "_a1", "_b0", "_b1"))
+
+
 def media_of_deliveries(media: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``(file_id, sub_id)``: a delivery ``<dir>/<stem>.srt`` belongs to every media ``<dir>/<stem>.<ext>``."""
     keyed = deliveries.select("sub_id", paths.folder(F.col("path")).alias("folder"),

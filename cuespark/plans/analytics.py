@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import paths
-from ..functions.text import code_points, nfc
+from ..functions.text import code_points, nfc, tokens
 from ..operators import audio as A
 from ..operators import intervals as I
 from ..operators import lexicon_stats as S
 from ..operators import media as M
 from ..operators import vocabulary as V
 from ..operators.deliveries import current_deliveries
+from ..operators.ranking import dense_rank_by
+from ..session import materialize, new_output_dir
 from ..sources.tables import Tables
 from .vocabulary import LINKS_CTE
 
@@ -40,6 +44,31 @@ def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.unknown_words(_content(spark, tables_dir))
 
 
+def detect_subtitle_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language each current delivery is really in: the one whose dictionary knows most of its words."""
+    deliveries = _deliveries(spark, tables_dir)
+    toks = V.delivery_cues(deliveries).select("sub_id", F.explode(tokens(nfc(F.col("text")))).alias("surface"))
+    found = S.detect_languages(toks, Tables(spark, tables_dir).lexicon)
+    return deliveries.select("sub_id", F.lower("lang").alias("declared")).join(found, "sub_id", "left").select(
+        "sub_id", "declared", "language", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_words", "n_known")])
+
+
+def extend_lexicon(spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_entries: int = 5) -> DataFrame:
+    """Whole job: propose a lemma for every word the lexicon lacks, by the inflection of entries with the same ending.
+
+    Words with a rule are written as new lexicon entries to ``<out_dir>/lexicon``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "extend-lexicon")
+    lexicon = Tables(spark, tables_dir).lexicon
+    unknown = S.unknown_words(_content(spark, tables_dir)).where("lang IS NOT NULL")
+    proposed = materialize(S.propose_lemmas(unknown, lexicon, min_entries), "proposed-lemmas")
+    last = lexicon.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0]
+    (dense_rank_by(proposed.where("support > 0"), ["lang", "surface"], "entry_id", start=last + 1)
+     .select("entry_id", "lang", "surface", "lemma", F.lit(False).alias("is_stop"))
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "lexicon")))
+    return proposed
+
+
 def lexicon_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.lexicon_conflicts(Tables(spark, tables_dir).lexicon)
 
@@ -151,6 +180,14 @@ SELECT lemma, CAST(count(*) AS BIGINT) AS frequency, CAST(count(DISTINCT sub_id)
        CAST(count(DISTINCT {_SHOW}) AS BIGINT) AS n_shows
 FROM content GROUP BY lemma"""
 
+DETECT_SUBTITLE_LANGUAGE_SQL = "WITH " + LINKS_CTE + """,
+_known AS (SELECT DISTINCT lower(surface) AS word, lower(lang) AS language FROM lexicon),
+_counts AS (SELECT sub_id, language, count(*) AS n FROM _tokens JOIN _known ON lower(surface) = word GROUP BY ALL),
+_best AS (SELECT * FROM _counts QUALIFY row_number() OVER (PARTITION BY sub_id ORDER BY n DESC, language) = 1)
+SELECT d.sub_id, lower(d.lang) AS declared, language,
+       CAST((SELECT count(*) FROM _tokens t WHERE t.sub_id = d.sub_id) AS BIGINT) AS n_words, coalesce(n, 0) AS n_known
+FROM current_deliveries d LEFT JOIN _best USING (sub_id)"""
+
 UNKNOWN_WORDS_SQL = "WITH " + LINKS_CTE + """
 SELECT lang, lower(surface) AS surface, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT sub_id) AS BIGINT)
        AS n_deliveries

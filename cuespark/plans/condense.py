@@ -7,7 +7,9 @@ placed per media; audio is only ever handled in chunk-sized rows.
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from ..operators import media as M
 from ..operators import vad
 from ..operators.deliveries import current_deliveries
 from ..operators.vocabulary import delivery_cues
-from ..session import new_output_dir
+from ..session import materialize, new_output_dir
+from ..sources.srt import render_srt, write_srt_files
 from ..sources.tables import Tables
 from ..sources.wav import write_wav_files
 
@@ -46,8 +49,6 @@ def merge_intervals(spark: SparkSession, tables_dir: str, padding_ms: int = I.DE
 
 def read_audio(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid audio files; invalid chunks and files are written under ``out_dir`` with their reason."""
-    from ..session import materialize
-
     out_dir = out_dir or new_output_dir(spark, "read-audio")
     checked = materialize(A.check_chunks(Tables(spark, tables_dir).audio_chunks), "checked-chunks")
     files, bad_chunks, bad_files = A.validate_checked(checked)
@@ -117,8 +118,6 @@ def condense_media_audio(spark: SparkSession, tables_dir: str, out_dir: str | No
     placement are written once and shared by the audio, the reports and the
     summary.
     """
-    from ..session import materialize
-
     out_dir = out_dir or new_output_dir(spark, "condense")
     t = Tables(spark, tables_dir)
     checked = materialize(A.check_chunks(t.audio_chunks), "checked-chunks")
@@ -153,6 +152,33 @@ def condense_media_audio(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(os.path.join(out_dir, "condensed"))
 
 
+def condense_subtitles(spark: SparkSession, tables_dir: str, out_dir: str | None = None, overwrite: bool = False,
+                       padding_ms: int = I.DEFAULT_PADDING_MS) -> DataFrame:
+    """Whole job: subtitles for each condensed track, every cue moved to where its speech lies in it.
+
+    A cue moves with the span that its padded interval was merged into; an end
+    past the audio's end is cut to it.  Cues that start there or later have no
+    place in the track.  Written as ``<out_dir>/files/<file_id>.srt``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "condensed-subtitles")
+    files, _ = A.valid_chunks(Tables(spark, tables_dir).audio_chunks)
+    files = materialize(files, "valid-audio")
+    cues = _cues(spark, tables_dir)
+    spans = I.number_spans(I.pad_intervals(cues, padding_ms)).select("sub_id", "cue_idx", "span_idx")
+    placed = (cues.join(spans, ["sub_id", "cue_idx"]).join(_pairs(spark, tables_dir), "sub_id")
+              .join(files.select("file_id", "duration_ms"), "file_id").where("start_ms < duration_ms")
+              .select("file_id", "span_idx", "cue_idx", "start_ms", F.least("end_ms", "duration_ms").alias("end_ms"), "text"))
+    shift = _timeline(spark, tables_dir, files, padding_ms).select("file_id", "span_idx", (F.col("out_start_ms") - F.col("start_ms")).alias("shift"))
+    moved = placed.join(shift, ["file_id", "span_idx"]).select(
+        "file_id", "cue_idx", *[(F.col(c) + F.col("shift")).cast("long").alias(c) for c in ("start_ms", "end_ms")], "text")
+    order = Window.partitionBy("file_id").orderBy("start_ms", "end_ms", "cue_idx")
+    moved = materialize(moved.withColumn("number", F.row_number().over(order).cast("long")), "condensed-cues")
+    docs = render_srt(moved.withColumn("cue_idx", F.col("number") - 1), "file_id")
+    write_srt_files(docs.select(F.concat("file_id", F.lit(".srt")).alias("_name"), "srt_text"), os.path.join(out_dir, "files"), "_name",
+                    overwrite=overwrite).write.mode("overwrite").parquet(os.path.join(out_dir, "written"))
+    return moved.select("file_id", "cue_idx", "number", "start_ms", "end_ms", "text")
+
+
 def speech_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each media's audio inside padded speech spans."""
     files, _ = A.valid_chunks(Tables(spark, tables_dir).audio_chunks)
@@ -223,24 +249,9 @@ def audio_duration_mismatch(spark: SparkSession, tables_dir: str, tolerance_ms:
             .select("file_id", "audio_ms", "track_ms", "diff_ms"))
 
 
-OVERLAP_BUCKET_MS = 60_000
-
-
 def _intersection_ms(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Per file, total overlap of two sets of disjoint intervals ``(file_id, start_ms, end_ms)``.
-
-    An equi-join on ``(file_id, minute)``: each pair of intervals meets in
-    exactly one bucket, the one holding the start of their overlap.
-    """
-    def buckets(df, tag):
-        return df.select("file_id", F.col("start_ms").alias(f"{tag}0"), F.col("end_ms").alias(f"{tag}1"),
-                         F.explode(F.sequence(F.floor(F.col("start_ms") / OVERLAP_BUCKET_MS).cast("long"),
-                                              F.floor((F.col("end_ms") - 1) / OVERLAP_BUCKET_MS).cast("long")))
-                         .alias("_b"))
-    j = buckets(a, "a").join(buckets(b, "b"), ["file_id", "_b"])
-    lo, hi = F.greatest("a0", "b0"), F.least("a1", "b1")
-    j = j.filter((hi > lo) & (F.floor(lo / OVERLAP_BUCKET_MS) == F.col("_b")))
-    return j.groupBy("file_id").agg(F.sum(hi - lo).cast("long").alias("both_ms"))
+    """Per file, total overlap of two sets of disjoint intervals ``(file_id, start_ms, end_ms)``."""
+    return I.overlapping(a, b).groupBy("file_id").agg(F.sum("shared_ms").cast("long").alias("both_ms"))
 
 
 def _union_spans(df: DataFrame) -> DataFrame:
@@ -266,6 +277,53 @@ def vad_subtitle_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("both_ms") / F.nullif("vad_ms", F.lit(0))).alias("recall"))
 
 
+def tune_speech_detection(spark: SparkSession, tables_dir: str, thresholds: Sequence[tuple[float, float]] = ((0.3, 0.2), (0.4, 0.3), (0.5, 0.4), (0.6, 0.5)),
+                          silences_ms: Sequence[int] = (200, 600, 1000), pads_ms: Sequence[int] = (0, 200, 400)) -> DataFrame:
+    """Whole job: rank voice-activity settings by how well the speech they find agrees with the subtitles.
+
+    Tries every combination of a threshold pair (speech on, speech off), the
+    silence that is bridged and the padding.  Frames are scanned once per
+    threshold pair; all settings share one plan, in which a media file counts
+    as one file per setting.
+    """
+    t = Tables(spark, tables_dir)
+    cues = _pairs(spark, tables_dir).join(_cues(spark, tables_dir).where("end_ms > start_ms"), "sub_id")
+    cue_spans = materialize(_union_spans(cues.select("file_id", "start_ms", "end_ms"))
+                            .join(t.speech_frames.select("file_id").distinct(), "file_id", "left_semi"), "cue-spans")
+
+    def each(df, **choices):
+        """Every row once per combination of choices, which become part of its ``file_id``."""
+        known = [F.col("file_id")] if df.schema["file_id"].dataType.typeName() != "struct" else [F.col("file_id.*")]
+        options = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(choices, vs)]) for vs in zip(*choices.values())])
+        rest = [c for c in df.columns if c != "file_id"]
+        inner = df.select(*known, F.explode(options).alias("_o"), *[F.col(c).alias(f"_{c}") for c in rest])
+        fields = [c for c in inner.columns if c != "_o" and c not in {f"_{c}" for c in rest}]
+        return inner.select(F.struct(*fields, "_o.*").alias("file_id"), *[F.col(f"_{c}").alias(c) for c in rest])
+
+    on, off = zip(*thresholds)
+    frames = each(t.speech_frames.join(cue_spans.select("file_id").distinct(), "file_id", "left_semi"), threshold=on, neg_threshold=off)
+    settings = vad.VadSettings(threshold=F.col("file_id.threshold"), neg_threshold=F.col("file_id.neg_threshold"),
+                               min_silence_ms=F.col("file_id.min_silence_ms"), pad_ms=F.col("file_id.pad_ms"))
+    states = vad.frame_states(frames, settings)
+    runs, bounds = materialize(vad.speech_runs(states), "speech-runs"), materialize(vad.frame_bounds(states), "frame-bounds")
+    grid = list(itertools.product(silences_ms, pads_ms))
+    choices = {"min_silence_ms": [a for a, _ in grid], "pad_ms": [b for _, b in grid]}
+    found = materialize(_union_spans(vad.segments_of_runs(each(runs, **choices), each(bounds, **choices), settings)), "found-speech")
+
+    by = ["threshold", "min_silence_ms", "pad_ms"]
+    found = found.select("file_id.*", "start_ms", "end_ms")
+    both = I.overlapping(found, cue_spans).groupBy(*by).agg(F.sum("shared_ms").alias("both_ms"))
+    total = found.groupBy(*by).agg(F.sum(F.col("end_ms") - F.col("start_ms")).alias("vad_ms"))
+    every = spark.createDataFrame([(float(a), s, p) for a, _ in thresholds for s, p in grid], "threshold double, min_silence_ms long, pad_ms long")
+    sums = (every.join(total, by, "left").join(both, by, "left")
+            .withColumn("cue_ms", F.lit(cue_spans.agg(F.sum(F.col("end_ms") - F.col("start_ms"))).first()[0]).cast("long"))
+            .select(*by, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("cue_ms", "vad_ms", "both_ms")])
+            .withColumn("f1", 2 * F.col("both_ms") / F.nullif(F.col("cue_ms") + F.col("vad_ms"), F.lit(0))))
+    # One row per setting, whatever the size of the library.
+    order = Window.orderBy(F.desc_nulls_last("f1"), *by)
+    return sums.select(F.row_number().over(order).cast("long").alias("rank"), "*")
+
+
 def subtitle_offset_estimate(spark: SparkSession, tables_dir: str, max_offset_ms: int = 5000,
                              step_ms: int = 100) -> DataFrame:
     """Constant shift of each delivery's cues that best matches its media's speech frames.

@@ -13,7 +13,9 @@ from ..operators import decks as K
 from ..operators import intervals as I
 from ..operators import media as M
 from ..operators import translation as T
+from ..operators import vocabulary as V
 from ..operators.deliveries import current_deliveries
+from ..operators.ranking import dense_rank_by
 from ..operators.vocabulary import delivery_cues
 from ..session import materialize, new_output_dir
 from ..sources.srt import write_srt_files
@@ -75,6 +77,42 @@ def fill_card_explanations(spark: SparkSession, tables_dir: str, out_dir: str |
     return _write_decks(notes, out_dir or new_output_dir(spark, "bilingual-decks"))
 
 
+def make_vocabulary_deck(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = V.DEFAULT_SEED) -> DataFrame:
+    """Whole job: one deck named ``vocabulary`` with a card per word of the library, most frequent first.
+
+    A card shows the note of one cue that holds the word: drawn from the last
+    delivery that has such a cue, as the index draws its examples.  Under
+    ``out_dir``: ``notes`` in card order, and ``media``, which names each file of
+    the deck and the deck folder and file it is a copy of, image before audio.
+    """
+    out_dir = out_dir or new_output_dir(spark, "vocabulary-deck")
+    t = Tables(spark, tables_dir)
+    notes = materialize(fill_card_explanations(spark, tables_dir, os.path.join(out_dir, "bilingual-decks")), "notes")
+    cues = V.delivery_cues(current_deliveries(t.subtitle_files))
+    links = materialize(V.content_lemmas(V.lemmatize(cues, t.lexicon, keep=["path", "batch_seq"])).select(
+        "lemma", "sub_id", "batch_seq", "cue_idx", "token_idx", K.deck_dir_of(F.col("path")).alias("deck_dir")), "content-tokens")
+    draw = V.card_draw(seed, F.col("lemma"), F.col("sub_id"), F.col("cue_idx"), F.col("token_idx"))
+    chosen = (links.join(notes.select("deck_dir", "cue_idx"), ["deck_dir", "cue_idx"], "left_semi")
+              .groupBy("lemma").agg(F.min(F.struct((-F.col("batch_seq")).alias("late"), draw.alias("draw"), "deck_dir", "cue_idx")).alias("_m")))
+    words = links.groupBy("lemma").agg(F.count(F.lit(1)).alias("frequency")).join(chosen, "lemma")
+    ranked = dense_rank_by(words.withColumn("_rare", -F.col("frequency")), ["_rare", "lemma"], "card_idx")
+    name = F.format_string("vocabulary_%04d", "card_idx")
+    cards = ranked.select(F.col("lemma").alias("word"), "card_idx", "frequency", "_m.deck_dir", "_m.cue_idx").join(
+        notes.select("deck_dir", "cue_idx", "sentence", "explanation", F.regexp_extract("image", '"(.*)"', 1).alias("image_source"),
+                     F.regexp_extract("sentence_audio", r"^\[sound:(.*)\]$", 1).alias("audio_source")), ["deck_dir", "cue_idx"])
+    cards = materialize(cards.withColumns({"sentence_audio": F.concat(F.lit("[sound:"), name, F.lit(".mp3]")),
+                                           "image": F.concat(F.lit('<img src="'), name, F.lit('.jpg">'))}), "cards")
+    columns = ["word", "card_idx", "frequency", "deck_dir", "cue_idx", "sentence", "explanation", "sentence_audio", "image"]
+    ordered = cards.orderBy("card_idx")
+    ordered.select(*columns).write.mode("overwrite").parquet(os.path.join(out_dir, "notes"))
+    files = F.array(F.struct(F.lit(0).alias("k"), F.concat(name, F.lit(".jpg")).alias("file_name"), F.col("image_source").alias("source_name")),
+                    F.struct(F.lit(1).alias("k"), F.concat(name, F.lit(".mp3")).alias("file_name"), F.col("audio_source").alias("source_name")))
+    (ordered.select("card_idx", "deck_dir", F.explode(files).alias("f"))
+     .select((F.col("card_idx") * 2 + F.col("f.k")).alias("pos"), "f.file_name", F.concat_ws("/", "deck_dir", "f.source_name").alias("source"))
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "media")))
+    return cards.select(*columns)
+
+
 def _write_decks(notes: DataFrame, out_dir: str) -> DataFrame:
     """Write notes as a table, per deck as text, and each deck's media list; return the notes read back."""
     spark = notes.sparkSession

@@ -63,6 +63,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]),
+    "transcripts": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("segment_idx", T.LongType()),
+        T.StructField("start_s", T.DoubleType()),
+        T.StructField("end_s", T.DoubleType()),
+        T.StructField("text", T.StringType()),
+    ]),
     "lexicon": T.StructType([
         T.StructField("entry_id", T.LongType()),
         T.StructField("lang", T.StringType()),
