@@ -1,11 +1,15 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Words fall into classes: the most frequent words have one each, all others
-share classes by their last byte.  The neural model predicts the class of a
-token from the two before it; a word's share of its class comes from counts
-over all training texts.  With a fixed number of classes the normalised
-log-probabilities of every context fit one table, made by batched matrix
-products, so a text is scored by table look-ups.
+The model knows some 4000 units: the end of a text, the most frequent words,
+and units that all other words share by their last two bytes.  A unit's
+probability is that of its class times its share of the class, and both are
+log-bilinear in the two units before it.  So normalised log-probabilities of
+every token take two batched matrix products with 64 columns each.  Within a
+shared unit, a word's part comes from counts over all training texts.
+
+Every partition of the training texts trains the model on its own tokens; the
+partitions' vectors are then averaged, and the next round starts from the
+average.  Training thus grows with the corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +27,18 @@ from ..session import materialize
 from .rows import map_texts
 from .wordhash import chunks, hash_words
 
-TAILS = 32
-CLASSES = 128  # the end of a text, the most frequent words, and the tail classes
+SIDE = 64  # classes, and units in each
+UNITS = SIDE * SIDE
+TAILS = 512  # units that words share
+SIZE = 32  # length of a vector
+BATCH = 4096  # tokens of a training step
+STEP = 1 << 14  # tokens scored at once
 END = np.uint64(1)  # stands for the end token among word hashes
 COMMON = 1 << 17  # words whose counts every task holds
 
 
 def tokens(texts: list[str | None]):
-    """For runs of texts: index of the first, word hashes and last bytes with an end after each text, and text bounds."""
+    """For runs of texts: index of the first, hash and shared unit of each word with an end after each text, and text bounds."""
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     for first, count, raws, sizes in chunks(texts):
@@ -36,8 +46,8 @@ def tokens(texts: list[str | None]):
         starts, ends, hashes = hash_words(buf)
         bounds = np.searchsorted(starts, np.cumsum(sizes + 1))  # words before the end of each text
         hashes = np.insert(np.where(hashes == END, np.uint64(2), hashes), bounds, END)
-        tails = np.insert(buf[ends - 1] if len(ends) else buf[:0], bounds, 0)
-        yield first, hashes, tails % TAILS, np.r_[0, bounds + np.arange(1, count + 1)]
+        last = np.where(ends - starts > 1, buf[ends - 2], 0).astype(np.int64) * 31 + buf[ends - 1]
+        yield first, hashes, np.insert(last % TAILS, bounds, 0), np.r_[0, bounds + np.arange(1, count + 1)]
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -54,109 +64,155 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 class Vocabulary:
-    """Classes and counts of the common words."""
+    """Units and counts of the common words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         """``words`` in descending order of their counts, without the end token."""
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        own = CLASSES - TAILS - 1
         rank = np.arange(len(words))[order]
-        self.ranks = np.where(rank < own, rank + 1, -1)
+        self.units = np.where(rank < UNITS - TAILS - 1, rank + 1, -1)
 
     def look_up(self, hashes: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token, and its count where the word is common (else -1)."""
+        """Unit of each token, and its count where the word is common (else -1)."""
+        shared = UNITS - TAILS + tails
         if not len(self.words):
-            return np.where(hashes == END, 0, CLASSES - TAILS + tails.astype(np.int64)), np.full(len(hashes), -1)
+            return np.where(hashes == END, 0, shared), np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        named = np.where(known, self.ranks[at], -1)
-        classes = np.where(named > 0, named, CLASSES - TAILS + tails.astype(np.int64))
-        return np.where(hashes == END, 0, classes), np.where(known, self.counts[at], -1)
+        named = np.where(known, self.units[at], -1)
+        return np.where(hashes == END, 0, np.where(named > 0, named, shared)), np.where(known, self.counts[at], -1)
 
 
-def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Number of the two classes before each token; before a text stand two ends."""
-    one, two = np.r_[0, classes[:-1]], np.r_[0, 0, classes[:-2]][:len(classes)]
+def contexts(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second last and the last unit before each token; before a text stand two ends."""
+    one, two = np.r_[0, units[:-1]], np.r_[0, 0, units[:-2]][:len(units)]
     starts = bounds[:-1]
-    second = starts[starts + 1 < len(classes)] + 1
-    one[starts], two[starts], two[second] = 0, 0, 0
-    return two * CLASSES + one
+    one[starts], two[starts], two[starts[starts + 1 < len(units)] + 1] = 0, 0, 0
+    return two, one
+
+
+class Model:
+    """One row a unit, then one a class: vectors for standing second last, last and next, and a bias."""
+
+    def __init__(self, counts: np.ndarray, seed: int = 5):
+        """Start from the smoothed ``counts`` of all units alone."""
+        share = (counts + 0.5).reshape(SIDE, SIDE)
+        total = share.sum(axis=1)
+        self.noise = np.log(np.r_[(share / total[:, None]).ravel(), total / total.sum()]).astype(np.float32)
+        self.rows = np.random.default_rng(seed).normal(0, 0.1, (UNITS + SIDE, 3 * SIZE + 1)).astype(np.float32)
+        self.rows[:, 2 * SIZE:3 * SIZE] = 0
+        self.rows[:, -1] = self.noise
+
+    def hidden(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        return self.rows[two, :SIZE] + self.rows[one, SIZE:2 * SIZE]
+
+    def choices(self, units: np.ndarray):
+        """What ``units`` (sorted) are chosen from: tokens, rows of the choices, and the chosen among them."""
+        yield slice(0, len(units)), slice(UNITS, UNITS + SIDE), units // SIDE
+        cuts = np.searchsorted(units, np.arange(0, UNITS + 1, SIDE))
+        for c in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[c], cuts[c + 1])
+            yield own, slice(c * SIDE, (c + 1) * SIDE), units[own] % SIDE
+
+    def scores(self, hidden: np.ndarray, rows: slice) -> np.ndarray:
+        """One row a choice, one column a token."""
+        return self.rows[rows, 2 * SIZE:3 * SIZE] @ hidden.T + self.rows[rows, -1:]
 
+    def log_probabilities(self, two: np.ndarray, one: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each unit after the two before it."""
+        out = np.zeros(len(units))
+        for at in range(0, len(units), STEP):
+            order = at + np.argsort(units[at:at + STEP].astype(np.uint16), kind="stable")
+            hidden, found = self.hidden(two[order], one[order]), np.zeros(len(order))
+            for own, rows, chosen in self.choices(units[order]):
+                score = self.scores(hidden[own], rows)
+                score -= score.max(axis=0)
+                found[own] += score[chosen, np.arange(len(chosen))] - np.log(np.exp(score).sum(axis=0))
+            out[order] = found / np.log(10)
+        return out
+
+    def learn(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, squares: np.ndarray, noise: int = 64, rate: float = 0.3) -> None:
+        """One step of noise-contrastive estimation; ``squares`` sums the squared gradients of each value.
+
+        Each choice is told from ``noise`` draws by frequency.  As there are
+        only 64 to draw from, their expected numbers are used, not draws.
+        """
+        order = np.argsort(units.astype(np.uint16), kind="stable")
+        two, one, units = two[order], one[order], units[order]
+        hidden = self.hidden(two, one)
+        back, gradient = np.zeros_like(hidden), np.zeros_like(self.rows)
+        for own, rows, chosen in self.choices(units):
+            level = self.noise[rows, None] + np.float32(np.log(noise))
+            error = 1 / (1 + np.exp(np.minimum(level - self.scores(hidden[own], rows), 30)))  # taken for data, not noise
+            at = np.arange(len(chosen))
+            weight = error * np.exp(level)
+            weight[chosen, at] += error[chosen, at] - 1
+            back[own] += weight.T @ self.rows[rows, 2 * SIZE:3 * SIZE]
+            gradient[rows, 2 * SIZE:3 * SIZE] = weight @ hidden[own]
+            gradient[rows, -1] = weight.sum(axis=1)
+        for before, columns in ((two, slice(0, SIZE)), (one, slice(SIZE, 2 * SIZE))):
+            cells = (before[:, None] * SIZE + np.arange(SIZE)).ravel()
+            gradient[:UNITS, columns] = np.bincount(cells, back.ravel(), UNITS * SIZE).reshape(UNITS, SIZE)
+        squares += gradient * gradient
+        self.rows -= rate * gradient / np.sqrt(squares)
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, text_col: str = "text", rounds: int = 2,
+          share: float = 0.25) -> Model:
+    """A model trained on ``share`` of all tokens of ``docs`` in each round; ``counts`` are those of the units."""
+    model = Model(counts)
 
-def count_trigrams(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """``gram`` (context and class as one number) and ``n`` over all texts."""
     def run(batches):
-        total = np.zeros(CLASSES ** 3, np.int64)
+        from pyspark import TaskContext
+
+        pick = np.random.default_rng([turn, TaskContext.get().partitionId()])
+        own, squares, seen = start.value, np.ones_like(start.value.rows), np.zeros(UNITS, np.int64)
+        own.rows = own.rows.copy()
         for batch in batches:
             for _, hashes, tails, bounds in tokens(batch.column(0).to_pylist()):
-                classes, _ = vocabulary.look_up(hashes, tails)
-                grams, n = np.unique(contexts(classes, bounds) * CLASSES + classes, return_counts=True)
-                total[grams] += n
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["gram", "n"])
-
-    return (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
-
-
-def train(grams: np.ndarray, n: np.ndarray, size: int = 32, steps: int = 1200, batch: int = 1024, noise: int = 64,
-          rate: float = 0.15, seed: int = 5) -> np.ndarray:
-    """Normalised log10 probabilities ``[context, class]`` of a log-bilinear model fitted to the trigram counts."""
-    pick = np.random.default_rng(seed)
-    unigram = np.bincount(grams % CLASSES, weights=n, minlength=CLASSES) + 0.5
-    unigram /= unigram.sum()
-    p = {"context": pick.normal(0, 0.1, (2, CLASSES, size)), "target": pick.normal(0, 0.1, (CLASSES, size)), "bias": np.log(unigram)}
-    if len(grams):
-        squares = {k: np.full(v.shape, 1e-6) for k, v in p.items()}
-        share = np.cumsum(n / n.sum())
-        level, noise_share = np.log(noise * unigram), np.cumsum(unigram)
-        eye = np.eye(CLASSES)
-        for step in range(steps):
-            gram = grams[np.minimum(np.searchsorted(share, pick.random(batch)), len(grams) - 1)]
-            two, one, word = eye[gram // CLASSES ** 2], eye[gram // CLASSES % CLASSES], gram % CLASSES
-            hidden = two @ p["context"][0] + one @ p["context"][1]
-            # How often each class is drawn as noise; the whole batch shares the draws.
-            drawn = np.bincount(np.searchsorted(noise_share, pick.random(noise)), minlength=CLASSES)[:CLASSES]
-            # Probability that a class is data rather than noise; the error is the gradient of its score.
-            error = 1 / (1 + np.exp(np.clip(level - (hidden @ p["target"].T + p["bias"]), -30, 30)))
-            weight = error * drawn
-            weight[np.arange(batch), word] += error[np.arange(batch), word] - 1
-            back = weight @ p["target"]
-            context = np.stack([two.T @ back, one.T @ back])
-            for name, g in (("context", context), ("target", weight.T @ hidden), ("bias", weight.sum(axis=0))):
-                g = g / batch
-                squares[name] += g * g
-                p[name] -= rate * (1 - step / steps) * g / np.sqrt(squares[name])
-    out = np.empty((CLASSES ** 2, CLASSES), np.float32)
-    for two in range(CLASSES):
-        score = (p["context"][0, two] + p["context"][1]) @ p["target"].T + p["bias"]
-        top = score.max(axis=1, keepdims=True)
-        out[two * CLASSES:(two + 1) * CLASSES] = (score - top - np.log(np.exp(score - top).sum(axis=1, keepdims=True))) / np.log(10)
-    return out
+                units, _ = vocabulary.look_up(hashes, tails)
+                two, one = contexts(units, bounds)
+                order = pick.permutation(len(units))[:int(np.ceil(len(units) * share))]
+                seen += np.bincount(units[order], minlength=UNITS)
+                for at in range(0, len(order), BATCH):
+                    step = order[at:at + BATCH]
+                    own.learn(two[step], one[step], units[step], squares)
+        weight = np.r_[seen, seen.reshape(SIDE, SIDE).sum(axis=1)]
+        at = np.flatnonzero(weight)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weight[at].astype(float)), pa.array(list(own.rows[at].astype(float)), pa.list_(pa.float64()))],
+                                         names=["place", "weight", "vector"])
+
+    for turn in range(rounds):
+        start = docs.sparkSession.sparkContext.broadcast(model)
+        found = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "place long, weight double, vector array<double>")
+                 .groupBy("place").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("weight"))).alias("vector"))
+                 .toPandas())  # one row a unit or class at most
+        if len(found):
+            model.rows[found["place"]] = np.stack(found["vector"])
+    return model
 
 
 @dataclass
 class Scorer:
     vocabulary: Vocabulary
-    table: np.ndarray
-    tail_mass: np.ndarray  # log10 of the smoothed count of each class that words share
+    model: Model
+    tail_mass: np.ndarray  # log10 of the smoothed count of each unit that words share
 
     def __call__(self, texts: list[str | None]) -> list:
         """Per text: tokens, known tokens, log10 counts, model score, and the hashes of words whose counts are looked up later."""
         n, known, logs, score = (np.zeros(len(texts)) for _ in range(4))
         rare: list = []
         for first, hashes, tails, bounds in tokens(texts):
-            classes, counts = self.vocabulary.look_up(hashes, tails)
+            units, counts = self.vocabulary.look_up(hashes, tails)
             at, own = bounds[:-1], slice(first, first + len(bounds) - 1)
             smooth = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 0.5), 0)
-            shared = classes >= CLASSES - TAILS
-            model = self.table[contexts(classes, bounds), classes] + np.where(
-                shared, smooth - self.tail_mass[np.maximum(classes - CLASSES + TAILS, 0)], 0)
+            tail = units - (UNITS - TAILS)
+            model = self.model.log_probabilities(*contexts(units, bounds), units) + np.where(tail >= 0, smooth - self.tail_mass[np.maximum(tail, 0)], 0)
             n[own] = np.diff(bounds)
             known[own] = np.add.reduceat(counts > 0, at, dtype=np.int64)
             logs[own] = np.add.reduceat(smooth, at)
-            score[own] = np.add.reduceat(model.astype(np.float64), at)
+            score[own] = np.add.reduceat(model, at)
             missing = np.flatnonzero(counts < 0)
             parts = np.searchsorted(missing, bounds)
             words = hashes.view(np.int64)[missing]
@@ -164,12 +220,15 @@ class Scorer:
         return [n.astype(np.int64), known.astype(np.int64), logs, score, rare]
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", keep: list[str] | None = None,
+                rounds: int = 2, share: float = 0.25) -> DataFrame:
     """Log10 probability of every text under a model learned from all ``training`` texts.
 
     Returns ``row`` (the ``keep`` columns, by default all), ``n_tokens`` (words
     and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed frequencies alone) and ``score`` (the model).
+    The model trains on a ``share`` of all tokens in each of its ``rounds``;
+    corpora of a few megabytes gain from more of both.
     Null and empty texts are one end token.  Without training texts every
     token is unknown.
     """
@@ -180,16 +239,16 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", ke
     hashes, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     ends = counts[hashes == END].sum() if len(counts) else 0
     vocabulary = Vocabulary(hashes[hashes != END], counts[hashes != END])
-    named = [int(w) for w in hashes[hashes != END][:CLASSES - TAILS - 1].view(np.int64)]
-    shared = (words.where(~F.col("word").isin([int(END), *named])).groupBy("tail")
-              .agg(F.sum(F.col("n") + 0.5).alias("mass")).toPandas())
-    mass = np.full(TAILS, 0.5)  # one unseen word a class
-    mass[shared["tail"].to_numpy(np.int64)] += shared["mass"].to_numpy(float)
-    grams = count_trigrams(training, vocabulary, text_col).toPandas()  # at most CLASSES ** 3 rows
-    table = train(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64))
+    named = common[hashes != END][:UNITS - TAILS - 1]
+    every = words.where(F.col("word") != int(END)).groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
+    n, v = np.zeros(TAILS, np.int64), np.zeros(TAILS, np.int64)
+    n[every["tail"]], v[every["tail"]] = every["n"], every["v"]
+    n -= np.bincount(named["tail"], named["n"], TAILS).astype(np.int64)  # named words don't count for the units that others share
+    mass = n + 0.5 * (v - np.bincount(named["tail"], minlength=TAILS) + 1)  # one unseen word a unit
+    model = train(training, vocabulary, np.r_[ends, named["n"], np.zeros(UNITS - TAILS - 1 - len(named)), n], text_col, rounds, share)
     vocabulary.words = np.r_[END, vocabulary.words]  # the smallest hash, so the order holds
-    vocabulary.counts, vocabulary.ranks = np.r_[ends, vocabulary.counts], np.r_[0, vocabulary.ranks]
-    scorer = spark.sparkContext.broadcast(Scorer(vocabulary, table, np.log10(mass)))
+    vocabulary.counts, vocabulary.units = np.r_[ends, vocabulary.counts], np.r_[0, vocabulary.units]
+    scorer = spark.sparkContext.broadcast(Scorer(vocabulary, model, np.log10(mass)))
     parts = materialize(map_texts(docs, lambda texts: scorer.value(texts),
                                   "n_tokens long, n_known long, logs double, score double, rare array<long>", text_col, keep)
                         .withColumn("uid", F.monotonically_increasing_id()), "scores")

@@ -90,8 +90,6 @@ def test_text_scores(spark, docs):
     rows = text_of(found)
     assert found.count() == 10 and rows[2, ""].n_tokens == rows[3, ""].n_tokens == 1
     assert all(np.isfinite([r.score, r.base_score]).all() for r in rows.values())
-    table = logbilinear.train(np.array([5, 5 + logbilinear.CLASSES]), np.array([10, 1]), steps=20)
-    assert np.allclose((10.0 ** table.astype(float)).sum(axis=1), 1, atol=1e-4)
     assert logbilinear.score_texts(docs, docs.where("false")).where("n_known = 0 and train_tokens = 0").count() == 10
 
 
