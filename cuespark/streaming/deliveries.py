@@ -29,12 +29,15 @@ from ..sources.tables import SCHEMAS
 
 def delivery_stream(spark: SparkSession, source_dir: str, table: str = "subtitle_files",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subtitle delivery files arriving in ``source_dir`` (Parquet named ``<table>*.parquet``) as a stream."""
-    reader = (spark.readStream.schema(SCHEMAS["subtitle_files"])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Subtitle deliveries arriving in ``source_dir`` as a stream.
+
+    Each ``<table>*.parquet`` there is a Parquet file or, as Spark writes
+    tables, a folder of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS["subtitle_files"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, f"{table}*.parquet"))
 
 
 def _run(df: DataFrame, sink: str, checkpoint: str, partition_cols: list[str] | None = None) -> None:
@@ -122,7 +125,7 @@ def stream_delivery_validation(spark: SparkSession, source_dir: str, out_dir: st
            .filter(F.col("status").isin(*D.QUARANTINE_STATUSES))
            .select("sub_id", F.col("status").alias("reason"), "n_blocks", "n_skipped"))
     _run(bad, quarantine_dir, os.path.join(ck, "quarantine"))
-    return spark.read.parquet(checks_dir)
+    return spark.read.schema(_CHECK_SCHEMA).parquet(checks_dir)
 
 
 # ---------------------------------------------------------------- lemma counts

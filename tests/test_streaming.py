@@ -77,3 +77,22 @@ def test_restarted_index_equals_one_pass(spark, folder, scratch):
     whole = S.stream_vocabulary_index(spark, folder, lexicon, os.path.join(scratch, "whole")).toPandas()
     cols = list(whole.columns)
     assert rows(parts, cols) == rows(whole, cols)
+
+
+@pytest.fixture()
+def table_folders(spark, sf_tiny, scratch):
+    """The tables as Spark writes them: ``<table>.parquet`` is a folder of part files."""
+    for name in ("subtitle_files", "lexicon"):
+        spark.read.parquet(os.path.join(sf_tiny, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch, "tables", f"{name}.parquet"))
+    return os.path.join(scratch, "tables")
+
+
+def test_validation_reads_tables_stored_as_folders(spark, table_folders, scratch):
+    got = ST.stream_delivery_validation(spark, table_folders, out_dir=os.path.join(scratch, "out")).toPandas()
+    want = BD.validate_subtitle_deliveries(spark, table_folders).toPandas()
+    cols = ["sub_id", "status", "n_cues"]
+    assert len(want) and rows(got, cols) == rows(want, cols)
+
+
+def test_validation_of_an_empty_source_has_no_rows(spark, scratch):
+    assert S.stream_delivery_validation(spark, scratch, os.path.join(scratch, "out")).count() == 0
