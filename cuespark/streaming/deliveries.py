@@ -186,7 +186,7 @@ def stream_lemma_counts(spark: SparkSession, source_dir: str, lexicon: DataFrame
     """Running content-lemma counts of the current version of each path; the sink holds the deltas."""
     deltas_dir, ck = _dirs(out_dir, "deltas", "_checkpoints")
     _run(lemma_delta_stream(delivery_stream(spark, source_dir), lexicon), deltas_dir, os.path.join(ck, "deltas"))
-    return (spark.read.parquet(deltas_dir).groupBy("lemma").agg(F.sum("delta").cast("long").alias("frequency"))
+    return (spark.read.schema(DELTA_SCHEMA).parquet(deltas_dir).groupBy("lemma").agg(F.sum("delta").cast("long").alias("frequency"))
             .filter(F.col("frequency") > 0))
 
 

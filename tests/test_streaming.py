@@ -96,3 +96,14 @@ def test_validation_reads_tables_stored_as_folders(spark, table_folders, scratch
 
 def test_validation_of_an_empty_source_has_no_rows(spark, scratch):
     assert S.stream_delivery_validation(spark, scratch, os.path.join(scratch, "out")).count() == 0
+
+
+def test_lemma_counts_read_tables_stored_as_folders(spark, table_folders, scratch):
+    got = ST.stream_lemma_counts(spark, table_folders, out_dir=os.path.join(scratch, "out")).toPandas()
+    want = BV.lemma_frequency(spark, table_folders).toPandas()
+    assert len(want) and rows(got, ["lemma", "frequency"]) == rows(want, ["lemma", "frequency"])
+
+
+def test_lemma_counts_of_an_empty_source_have_no_rows(spark, sf_tiny, scratch):
+    lexicon = Tables(spark, sf_tiny).lexicon
+    assert S.stream_lemma_counts(spark, scratch, lexicon, os.path.join(scratch, "out")).count() == 0
