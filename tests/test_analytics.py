@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cuespark.operators import lexicon_stats as S
 from cuespark.plans import analytics as A
 
 from .conftest import data_root
@@ -45,3 +46,14 @@ SELECT {A._SHOW} AS "show", count(DISTINCT lemma) AS n FROM content GROUP BY ALL
 def test_approx_quantiles_close_to_exact(spark, sf_small):
     rows = A.approx_cue_duration_quantiles(spark, sf_small).collect()
     assert rows and all(r.p50_ms <= r.p90_ms <= r.p99_ms for r in rows)
+
+
+def test_similar_sets_drop_pairs_with_few_rare_words_in_common(spark):
+    # Invented vocabularies: 1 and 2 differ in one word of 41, 3 shares two rare words with them, 4 has the path of 1.
+    base = {f"w{i}" for i in range(40)}
+    sets = {1: base | {"x"}, 2: base | {"y"}, 3: {"w0", "w1"} | {f"v{i}" for i in range(38)}, 4: base | {"x"}}
+    content = spark.createDataFrame([(k, f"/{1 if k == 4 else k}.srt", w) for k, words in sets.items() for w in words], "sub_id long, path string, lemma string")
+    pairs = {(r.sub_a, r.sub_b) for r in S.likely_pairs(content.select("sub_id", "lemma"), 0.8).collect()}
+    assert pairs == {(1, 2), (1, 4), (2, 4)}
+    got = {(r.sub_a, r.sub_b): r.jaccard for r in S.similar_sets(content).collect()}
+    assert got == {(1, 2): 40 / 42, (2, 4): 40 / 42}
