@@ -77,8 +77,9 @@ def new_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, tables_dir: str, seed: int = V.DEFAULT_SEED) -> V.VocabularyIndex:
+    """The index of the current deliveries; cues and links are written once, as ids and counts read them again."""
     t = Tables(spark, tables_dir)
-    return V.current_index(t.subtitle_files, t.lexicon, seed)
+    return V.current_index(t.subtitle_files, t.lexicon, seed, materialize=True)
 
 
 def link_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def upsert_lemmas(spark: SparkSession, tables_dir: str, cut: str | None = None,
     """
     t = Tables(spark, tables_dir)
     deliveries = D.current_deliveries(t.subtitle_files)
-    idx = V.VocabularyIndex(deliveries, t.lexicon, seed)
+    idx = V.VocabularyIndex(deliveries, t.lexicon, seed, materialize=True)
     cut_col = F.lit(cut).cast("timestamp") if cut is not None else None
     arrivals = deliveries.select("sub_id", "received_at")
     if cut_col is None:
@@ -138,7 +139,7 @@ def retract_links(spark: SparkSession, tables_dir: str, seed: int = V.DEFAULT_SE
     t = Tables(spark, tables_dir)
     ids = t.subtitle_files.select("sub_id", "path", "received_at")
     every = t.subtitle_files.join(D.load_order(ids).select("sub_id", "batch_seq"), "sub_id")
-    idx = V.VocabularyIndex(every, t.lexicon, seed)
+    idx = V.VocabularyIndex(every, t.lexicon, seed, materialize=True)
     current = D.current_delivery_ids(t.subtitle_files).select("sub_id")
     removed = ids.select("sub_id").join(current, "sub_id", "left_anti")
     return V.retract_links(idx.lemmas, idx.links_raw, removed)
@@ -213,7 +214,7 @@ def update_vocabulary_index(spark: SparkSession, tables_dir: str, cut: str = UPD
     idx = V.VocabularyIndex(D.current_deliveries(t.subtitle_files.where(early)), t.lexicon, seed, materialize=True)
     index_store.store_index(spark, root, idx.subtitles, idx.links, idx.lemmas, mode="reset")
     load = D.current_deliveries(t.subtitle_files, ranked=False).where(~early)
-    D.quarantined(D.validate_deliveries(load)).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    D.unusable_deliveries(load).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     changed = extend_index(spark, root, load, t.subtitle_files, t.lexicon, seed)
     return (index_store.read_index(spark, root)["lemmas"].join(changed, "lemma", "left")
             .select("lemma_id", "lemma", "frequency", "n_cues", F.coalesce("added", F.lit(0)).cast("long").alias("added"),
@@ -239,8 +240,7 @@ def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_output_dir(spark, "vocabulary-index")
     t = Tables(spark, tables_dir)
-    validation = D.validate_deliveries(D.current_deliveries(t.subtitle_files, ranked=False))
-    D.quarantined(validation).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    D.unusable_deliveries(D.current_deliveries(t.subtitle_files, ranked=False)).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     _store_current(spark, os.path.join(out_dir, "index"), t, mode, seed)
     return index_store.read_index(spark, os.path.join(out_dir, "index"))["lemmas"].select(*V.LEMMA_COLUMNS)
 

@@ -2,7 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from cuespark.operators import deliveries as D
 from cuespark.operators.glossary import translation_probabilities
+from cuespark.plans import vocabulary
 from cuespark.session import checkpoint_root
 
 
@@ -19,3 +24,18 @@ def test_translation_rounds_keep_one_table(spark):
     p = {(r.s, r.t): r.p for r in translation_probabilities(cells, rounds=5).collect()}
     assert p["a", "y"] > 0.7 and p["b", "x"] > 0.7
     assert len(_tables(spark, "translation-table") - before) == 1
+
+
+@pytest.mark.parametrize("job", [vocabulary.link_lemmas, vocabulary.lemmas_of_cue, vocabulary.top_lemmas_with_example])
+def test_index_jobs_parse_deliveries_once(spark, sf_tiny, job):
+    assert not [f for f in job(spark, sf_tiny).inputFiles() if "subtitle_files" in f]
+
+
+def test_unusable_deliveries_are_those_that_validation_rejects(spark):
+    # Invented deliveries: one cue, none, white space only, a block without a time line, and a repeat of that.
+    texts = ["1\n00:00:01,000 --> 00:00:02,000\nHi", "", " \r\n\n", "1\nno time\n\nmore", "1\nno time\n\nmore"]
+    files = (spark.createDataFrame([(i, "/a.srt", t, i) for i, t in enumerate(texts)], "sub_id long, path string, content string, s long")
+             .withColumn("received_at", F.timestamp_seconds("s")))
+    got = {tuple(r) for r in D.unusable_deliveries(files).collect()}
+    assert got == {tuple(r) for r in D.quarantined(D.validate_deliveries(files)).collect()}
+    assert got == {(1, "empty", 0, 0), (2, "empty", 0, 0), (3, "not_srt", 2, 2), (4, "not_srt", 2, 2)}
