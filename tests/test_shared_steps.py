@@ -29,3 +29,8 @@ def test_examples_are_drawn_from_the_last_delivery_only(spark):
 def test_lemma_counts(spark):
     got = {tuple(r) for r in V.lemma_stats(_links(spark)).collect()}
     assert got == {("chat", 3, 2, 0, 3, 1), ("chien", 1, 1, 0, 2, 0)}
+
+
+def test_parsed_deliveries_stay_spread(spark, sf_tiny):
+    cues = V.delivery_cues(Tables(spark, sf_tiny).subtitle_files)
+    assert cues.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
