@@ -119,19 +119,14 @@ def upsert_lemmas(spark: SparkSession, tables_dir: str, cut: str | None = None,
     t = Tables(spark, tables_dir)
     deliveries = D.current_deliveries(t.subtitle_files)
     idx = V.VocabularyIndex(deliveries, t.lexicon, seed, materialize=True)
-    cut_col = F.lit(cut).cast("timestamp") if cut is not None else None
-    arrivals = deliveries.select("sub_id", "received_at")
-    if cut_col is None:
-        median = arrivals.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5, 10000).alias("_cut"))
-        arrivals = (arrivals.withColumn("_k", F.lit(1))
-                    .join(F.broadcast(median.withColumn("_k", F.lit(1))), "_k")
-                    .withColumn("_early", F.unix_micros("received_at") < F.col("_cut")))
-    else:
-        arrivals = arrivals.withColumn("_early", F.col("received_at") < cut_col)
-    links = idx.links_raw.join(arrivals.select("sub_id", "_early"), "sub_id")
-    state = V.lemma_table(links.filter("_early"), seed)
-    merged = V.upsert_lemmas(state, links.filter(~F.col("_early")), seed)
-    return merged.select("lemma_id", "lemma", "frequency", "n_cues", "definition", "card_subtitle_id")
+    # Deliveries are ranked by arrival, so those before the cut are the first of them.
+    arrived = F.unix_micros("received_at")
+    cut_us = (deliveries.agg(F.percentile_approx(arrived, 0.5, 10000)).first()[0] if cut is None
+              else F.unix_micros(F.lit(cut).cast("timestamp")))
+    n_early = deliveries.where(arrived < cut_us).count()
+    state = V.lemma_table(idx.links_raw.where(F.col("batch_seq") < n_early), seed)
+    merged = V.upsert_lemmas(state, idx.links_raw.where(F.col("batch_seq") >= n_early), seed)
+    return materialize(merged.select("lemma_id", "lemma", "frequency", "n_cues", "definition", "card_subtitle_id"), "lemmas")
 
 
 def retract_links(spark: SparkSession, tables_dir: str, seed: int = V.DEFAULT_SEED) -> DataFrame:

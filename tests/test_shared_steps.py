@@ -31,6 +31,11 @@ def test_lemma_counts(spark):
     assert got == {("chat", 3, 2, 0, 3, 1), ("chien", 1, 1, 0, 2, 0)}
 
 
+def test_merged_lemmas_are_stored(spark, sf_tiny):
+    merged = vocabulary.upsert_lemmas(spark, sf_tiny)
+    assert merged.inputFiles() and "Join" not in _plan(merged)
+
+
 def test_parsed_deliveries_stay_spread(spark, sf_tiny):
     cues = V.delivery_cues(Tables(spark, sf_tiny).subtitle_files)
     assert cues.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
