@@ -136,7 +136,7 @@ def retract_links(spark: SparkSession, tables_dir: str, seed: int = V.DEFAULT_SE
     every = t.subtitle_files.join(D.load_order(ids).select("sub_id", "batch_seq"), "sub_id")
     idx = V.VocabularyIndex(every, t.lexicon, seed, materialize=True)
     current = D.current_delivery_ids(t.subtitle_files).select("sub_id")
-    removed = ids.select("sub_id").join(current, "sub_id", "left_anti")
+    removed = materialize(ids.select("sub_id").join(current, "sub_id", "left_anti"), "superseded-deliveries")
     return V.retract_links(idx.lemmas, idx.links_raw, removed)
 
 

@@ -36,6 +36,14 @@ def test_merged_lemmas_are_stored(spark, sf_tiny):
     assert merged.inputFiles() and "Join" not in _plan(merged)
 
 
+def test_retracted_deliveries_are_stored(spark, sf_tiny, monkeypatch):
+    stored, write = [], vocabulary.materialize
+    monkeypatch.setattr(vocabulary, "materialize", lambda df, label: stored.append(write(df, label)) or stored[-1])
+    vocabulary.retract_links(spark, sf_tiny)
+    files = Tables(spark, sf_tiny).subtitle_files
+    assert stored and stored[-1].count() == files.count() - files.select("path").distinct().count()
+
+
 def test_parsed_deliveries_stay_spread(spark, sf_tiny):
     cues = V.delivery_cues(Tables(spark, sf_tiny).subtitle_files)
     assert cues.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
