@@ -219,13 +219,13 @@ def index_from_arrivals(spark: SparkSession, events: DataFrame, cues: DataFrame,
         .select(F.col("_m.sub_id").alias("sub_id"), F.col("_m.arrival_us").alias("received_at"))
     final_ids = D.load_order(latest)
     final_cues = cues.join(final_ids.select("sub_id", "batch_seq"), "sub_id")
-    final = V.VocabularyIndex(None, lexicon, seed, cues=final_cues.drop("arrival_us", "digest"))
+    final = V.VocabularyIndex(None, lexicon, seed, cues=final_cues.drop("arrival_us", "digest"), materialize=True)
     lemmas = final.lemmas
 
     applied = live.filter(F.col("event") == "current").select("sub_id", F.col("arrival_us").alias("received_at"))
     arrival_order = D.load_order(applied).select("sub_id", "batch_seq")
     arrival_cues_ = cues.join(arrival_order, "sub_id")
-    per_arrival = V.VocabularyIndex(None, lexicon, seed, cues=arrival_cues_.drop("arrival_us", "digest"))
+    per_arrival = V.VocabularyIndex(None, lexicon, seed, cues=arrival_cues_.drop("arrival_us", "digest"), materialize=True)
     cards = V.pick_card_subtitle(per_arrival.links_raw, seed)
     card_keys = (cards.join(per_arrival.subtitles_full.select(
         F.col("subtitle_id").alias("card_subtitle_id"), "path", "cue_idx", "sub_id"), "card_subtitle_id")
