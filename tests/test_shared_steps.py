@@ -47,3 +47,17 @@ def test_retracted_deliveries_are_stored(spark, sf_tiny, monkeypatch):
 def test_parsed_deliveries_stay_spread(spark, sf_tiny):
     cues = V.delivery_cues(Tables(spark, sf_tiny).subtitle_files)
     assert cues.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_turns_of_speech_give_the_same_runs(spark):
+    frames = spark.range(20_000).select(
+        (F.col("id") % 2).alias("file_id"), (F.floor(F.col("id") / 2) * 100).alias("start_ms"),
+        (F.floor(F.col("id") / 2) * 100 + F.when(F.col("id") % 97 == 0, 50).otherwise(100)).alias("end_ms"),
+        (F.pmod(F.hash(F.floor(F.col("id") / 60)), F.lit(100)) / 100).cast("float").alias("prob"))
+    s = vad.VadSettings()
+    gaps = vad.frame_gaps(frames)
+    states = vad.speech_states(gaps, vad.carried_states(gaps, s), s)
+    few = vad.turns(states)
+    assert few.count() < states.count() / 10
+    runs = vad.speech_runs(states).collect()
+    assert runs and sorted(vad.speech_runs(few).collect()) == sorted(runs)
