@@ -49,6 +49,13 @@ def test_parsed_deliveries_stay_spread(spark, sf_tiny):
     assert cues.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_condensing_parses_deliveries_once(spark, sf_tiny, scratch, monkeypatch):
+    calls, parse = [], V.read_srt
+    monkeypatch.setattr(V, "read_srt", lambda df: calls.append(1) or parse(df))
+    condense.condense_media_audio(spark, sf_tiny, out_dir=scratch)
+    assert len(calls) == 1
+
+
 def test_turns_of_speech_give_the_same_runs(spark):
     frames = spark.range(20_000).select(
         (F.col("id") % 2).alias("file_id"), (F.floor(F.col("id") / 2) * 100).alias("start_ms"),
