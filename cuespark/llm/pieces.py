@@ -6,11 +6,16 @@ token of the prefix before it.  An Aho-Corasick automaton finds the pieces, and
 two pieces fit if merging their characters alone ends with these two pieces.
 Walking the table backwards from the end of the text gives the ids.  The work
 grows with the text's length, also where a text has no spaces.
+
+Most texts consist of short stretches, such as words, that can be encoded one
+by one.  Those not met before are merged many at once: each is a row of a
+matrix, and a step does the best merge of every row.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -26,6 +31,7 @@ from .rows import map_texts
 SPACE = "▁"
 # Stretches of up to this many characters are remembered, so many of them per worker process.
 SHORT, REMEMBERED = 32, 250_000
+NEVER = np.int32(2**31 - 1)  # when two pieces merge that make no piece
 
 
 def splitter(symbols: Sequence[str]) -> re.Pattern:
@@ -94,6 +100,59 @@ class PieceModel:
     def stretches(self):
         return splitter(self.symbols).findall
 
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of ids that make a piece (sorted), the ids of these pieces, and per id the order in which pieces are made."""
+        ids, n = self.id_of, len(self.surface)
+        made = {ids[p[:k]] * n + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        pairs = np.array(sorted(made), np.int64)
+        rank = np.full(n + 1, NEVER)
+        rank[list(ids.values())] = np.unique([-self.score[p] for p in ids], return_inverse=True)[1]
+        return np.r_[pairs, n * n], np.array([*map(made.get, pairs.tolist()), n], np.int32), rank
+
+    @cached_property
+    def letters(self) -> np.ndarray:
+        """The id of each character that is a piece, else the number of ids."""
+        found = np.full(0x110000, len(self.surface), np.int32)
+        for piece, i in self.id_of.items():
+            if len(piece) == 1:
+                found[ord(piece)] = i
+        return found
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id of the piece that two ids make, or the number of ids."""
+        (pairs, made, _), n = self.merges, len(self.surface)
+        key = np.where((left < n) & (right < n), left.astype(np.int64) * n + right, n * n)
+        at = np.searchsorted(pairs, key)
+        return np.where(pairs[at] == key, made[at], n)
+
+    def _encode_short(self, stretches: list[str], width: int) -> None:
+        """Remember the ids of stretches of at most ``width`` characters."""
+        none, rank = len(self.surface), self.merges[2]
+        signs = np.frombuffer("".join([s.ljust(width, "\0") for s in stretches]).encode("utf-32-le", "surrogatepass"), "<u4")
+        parts = np.pad(self.letters[signs].reshape(-1, width), ((0, 0), (1, 1)), constant_values=none)
+        plain = (parts < none).sum(axis=1) == np.fromiter(map(len, stretches), int, len(stretches))
+        for at in np.flatnonzero(~plain).tolist():  # has characters that are no pieces
+            self.known[stretches[at]] = self._encode_stretch(stretches[at])
+        rows, parts = np.flatnonzero(plain), parts[plain]
+        order = rank[self._join(parts[:, :-1], parts[:, 1:])]  # of merging each part with the next one
+        while len(rows):
+            best = order.argmin(axis=1)
+            done = order[np.arange(len(rows)), best] == NEVER
+            if done.any():
+                ended = parts[done]
+                ids, stops = ended[ended < none].astype("<u4").tobytes(), 4 * np.cumsum((ended < none).sum(axis=1))
+                for row, start, stop in zip(rows[done].tolist(), [0, *stops.tolist()], stops.tolist()):
+                    self.known[stretches[row]] = ids[start:stop]
+                rows, parts, order, best = rows[~done], parts[~done], order[~done], best[~done]
+            every = np.arange(len(rows))
+            parts[every, best] = self._join(parts[every, best], parts[every, best + 1])
+            left = np.ones(parts.shape, bool)
+            left[every, best + 1] = False
+            parts, order = (m[left[:, -m.shape[1]:]].reshape(len(rows), m.shape[1] - 1) for m in (parts, order))
+            for at in (best - 1, best):
+                order[every, at] = rank[self._join(parts[every, at], parts[every, at + 1])]
+
     def _bytes(self, text: str) -> bytes:
         return self.byte_ids[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tobytes()
 
@@ -129,22 +188,30 @@ class PieceModel:
             at -= 1 if symbol is None else len(symbols[symbol])
         return b"".join(reversed(found))
 
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Per text, little-endian unsigned 32-bit ids between the begin and end ids."""
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.begin, self.end))
+        known, found = self.known, []
+        for first in range(0, len(texts), 512):
+            if len(known) > REMEMBERED:
+                known.clear()
+            if len(self.fitting) > 2 * REMEMBERED:
+                self.fitting.clear()
+            split = [self.stretches(SPACE + t.replace(" ", SPACE)) if t else () for t in texts[first:first + 512]]
+            fresh = sorted(set().union(*split).difference(known), key=len)
+            start = 0
+            for width in (SHORT // 4, SHORT // 2, SHORT):
+                stop = bisect_right(fresh, width, key=len)
+                self._encode_short(fresh[start:stop], width)
+                start = stop
+            known.update((s, self._encode_stretch(s)) for s in fresh[start:])
+            found += [b"".join([begin, *map(known.__getitem__, stretches), end]) for stretches in split]
+            for stretch in fresh[start:]:
+                del known[stretch]
+        return found
+
     def encode(self, text: str | None) -> bytes:
-        """Little-endian unsigned 32-bit ids of the text between the begin and end ids."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if len(self.fitting) > 2 * REMEMBERED:
-            self.fitting.clear()
-        known, found = self.known, [np.array([self.begin], "<u4").tobytes()]
-        for stretch in self.stretches(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = known.get(stretch)
-            if ids is None:
-                ids = self._encode_stretch(stretch)
-                if len(stretch) <= SHORT:
-                    known[stretch] = ids
-            found.append(ids)
-        found.append(np.array([self.end], "<u4").tobytes())
-        return b"".join(found)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes | None) -> str:
         """The text of such ids, without the leading space that encoding adds."""
@@ -168,7 +235,7 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", keep:
     """
     def run(texts):
         model = load_model(model_path)
-        return [[model.encode(t) for t in texts]]
+        return [model.encode_all(texts)]
 
     return map_texts(docs, run, "token_ids binary", text_col, keep)
 

@@ -28,6 +28,17 @@ def test_encoder_equals_the_library(library):
         assert model.decode(found) == library.decode(ids)
 
 
+def test_texts_encoded_together(library, monkeypatch):
+    """Made-up words of every length, known and new ones and unknown signs side by side, as if the memory for words were small."""
+    monkeypatch.setattr(pieces, "REMEMBERED", 500)
+    model, pick = pieces.PieceModel(piece_model_file()), random.Random(6)
+    words = ["".join(pick.choice("aeinorstéß日\x00😀" if i % 9 == 0 else "aeinorst") for _ in range(i % 40 + 1)) for i in range(3000)]
+    texts = [" ".join(pick.choices(words, k=9)) for _ in range(1500)] + [None, ""]
+    expected = library.encode([t or "" for t in texts], add_bos=True, add_eos=True)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in model.encode_all(texts)] == expected
+    assert max(map(len, model.known)) <= pieces.SHORT
+
+
 def test_pieces_that_do_not_fit_each_other():
     model = pieces.load_model(piece_model_file())
     assert model.fits("", "the") and not model.fits("t", "he") and model.fits("the", "the")
