@@ -9,7 +9,8 @@ shared unit, a word's part comes from counts over all training texts.
 
 Every partition of the training texts trains the model on its own tokens; the
 partitions' vectors are then averaged, and the next round starts from the
-average.  Training thus grows with the corpus.
+average.  The texts are dealt among the rounds, so that the model learns from
+every token.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ SIDE = 64  # classes, and units in each
 UNITS = SIDE * SIDE
 TAILS = 512  # units that words share
 SIZE = 32  # length of a vector
-BATCH = 4096  # tokens of a training step
+BATCH = 4096  # tokens of the first training steps
+BLOCK = 512  # tokens whose choices are weighed at once, in one small table that is used again
 STEP = 1 << 14  # tokens scored at once
 END = np.uint64(1)  # stands for the end token among word hashes
 COMMON = 1 << 17  # words whose counts every task holds
@@ -52,12 +54,24 @@ def tokens(texts: list[str | None]):
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` (hash), ``tail`` and ``n`` of every distinct token of all texts, ends included."""
+    def merged(parts):
+        words, tails, n = map(np.concatenate, zip(*parts))
+        words, at, place = np.unique(words, return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(tails[at].astype(np.int32)),
+                                           pa.array(np.bincount(place, n).astype(np.int64))], names=["word", "tail", "n"])
+
     def run(batches):
+        held, size = [], 0
         for batch in batches:
             for _, hashes, tails, _ in tokens(batch.column(0).to_pylist()):
                 words, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(tails[at].astype(np.int32)), pa.array(n)],
-                                                 names=["word", "tail", "n"])
+                held.append((words, tails[at], n))
+                size += len(words)
+                if size > 1 << 20:
+                    yield merged(held)
+                    held, size = [], 0
+        if held:
+            yield merged(held)
 
     return (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word long, tail int, n long")
             .groupBy("word").agg(F.min("tail").alias("tail"), F.sum("n").alias("n")))
@@ -66,22 +80,35 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 class Vocabulary:
     """Units and counts of the common words."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        """``words`` in descending order of their counts, without the end token."""
+    def __init__(self, words: np.ndarray, counts: np.ndarray, ends: int = 0):
+        """``words`` in descending order of their counts, without the end token, which occurs ``ends`` times."""
         order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
+        self.words, self.counts, self.ends = words[order], np.r_[counts[order], -1], ends
         rank = np.arange(len(words))[order]
-        self.units = np.where(rank < UNITS - TAILS - 1, rank + 1, -1)
+        self.units = np.r_[np.where(rank < UNITS - TAILS - 1, rank + 1, -1), -1]
+        # Where the words with each value of the first 20 bits start; few share one.
+        self.starts = np.searchsorted(self.words, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1, where counts and units have a last value for words not found."""
+        found = np.full(len(hashes), -1)
+        at = self.starts[(hashes >> np.uint64(44)).astype(np.int64)]
+        left = np.flatnonzero(at < len(self.words))
+        while len(left):
+            place = at[left]
+            word = self.words[place]
+            same = word == hashes[left]
+            found[left[same]] = place[same]
+            left = left[word < hashes[left]]
+            at[left] += 1
+            left = left[at[left] < len(self.words)]
+        return found
 
     def look_up(self, hashes: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unit of each token, and its count where the word is common (else -1)."""
-        shared = UNITS - TAILS + tails
-        if not len(self.words):
-            return np.where(hashes == END, 0, shared), np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[at] == hashes
-        named = np.where(known, self.units[at], -1)
-        return np.where(hashes == END, 0, np.where(named > 0, named, shared)), np.where(known, self.counts[at], -1)
+        at, end = self.find(hashes), hashes == END
+        units = self.units[at]
+        return np.where(end, 0, np.where(units > 0, units, UNITS - TAILS + tails)), np.where(end, self.ends, self.counts[at])
 
 
 def contexts(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,30 +132,34 @@ class Model:
         self.rows[:, -1] = self.noise
 
     def hidden(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
-        return self.rows[two, :SIZE] + self.rows[one, SIZE:2 * SIZE]
+        """One row a token; the last column goes with the bias."""
+        found = np.ones((len(two), SIZE + 1), np.float32)
+        np.add(self.rows[:, :SIZE].take(two, axis=0), self.rows[:, SIZE:2 * SIZE].take(one, axis=0), out=found[:, :SIZE])
+        return found
 
     def choices(self, units: np.ndarray):
-        """What ``units`` (sorted) are chosen from: tokens, rows of the choices, and the chosen among them."""
-        yield slice(0, len(units)), slice(UNITS, UNITS + SIDE), units // SIDE
-        cuts = np.searchsorted(units, np.arange(0, UNITS + 1, SIDE))
-        for c in np.flatnonzero(np.diff(cuts)):
-            own = slice(cuts[c], cuts[c + 1])
-            yield own, slice(c * SIDE, (c + 1) * SIDE), units[own] % SIDE
-
-    def scores(self, hidden: np.ndarray, rows: slice) -> np.ndarray:
-        """One row a choice, one column a token."""
-        return self.rows[rows, 2 * SIZE:3 * SIZE] @ hidden.T + self.rows[rows, -1:]
+        """What ``units`` (sorted) are chosen from: tokens, rows of the choices, and the chosen one's place in their flat table."""
+        cuts = np.searchsorted(units, np.arange(0, UNITS + 1, SIDE)).tolist()
+        places, inside = np.arange(0, BLOCK * SIDE, SIDE), units % SIDE
+        for start, stop, first, chosen in [(0, len(units), UNITS, units // SIDE)] + [
+                (cuts[c], cuts[c + 1], c * SIDE, inside) for c in range(SIDE) if cuts[c] < cuts[c + 1]]:
+            for at in range(start, stop, BLOCK):
+                own = slice(at, min(at + BLOCK, stop))
+                yield own, slice(first, first + SIDE), places[:own.stop - at] + chosen[own]
 
     def log_probabilities(self, two: np.ndarray, one: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each unit after the two before it."""
-        out = np.zeros(len(units))
+        out, follow = np.zeros(len(units)), np.ascontiguousarray(self.rows[:, 2 * SIZE:])
+        table = np.empty((BLOCK, SIDE), np.float32)
         for at in range(0, len(units), STEP):
             order = at + np.argsort(units[at:at + STEP].astype(np.uint16), kind="stable")
             hidden, found = self.hidden(two[order], one[order]), np.zeros(len(order))
             for own, rows, chosen in self.choices(units[order]):
-                score = self.scores(hidden[own], rows)
-                score -= score.max(axis=0)
-                found[own] += score[chosen, np.arange(len(chosen))] - np.log(np.exp(score).sum(axis=0))
+                score = np.matmul(hidden[own], follow[rows].T, out=table[:len(chosen)])
+                if max(score.max(), -score.min()) > 60:  # too large for exp
+                    score -= score.max(axis=1, keepdims=True)
+                found[own] += score.ravel()[chosen]
+                found[own] -= np.log(np.exp(score, out=score) @ np.ones(SIDE, np.float32))
             out[order] = found / np.log(10)
         return out
 
@@ -142,26 +173,42 @@ class Model:
         two, one, units = two[order], one[order], units[order]
         hidden = self.hidden(two, one)
         back, gradient = np.zeros_like(hidden), np.zeros_like(self.rows)
-        for own, rows, chosen in self.choices(units):
-            level = self.noise[rows, None] + np.float32(np.log(noise))
-            error = 1 / (1 + np.exp(np.minimum(level - self.scores(hidden[own], rows), 30)))  # taken for data, not noise
-            at = np.arange(len(chosen))
-            weight = error * np.exp(level)
-            weight[chosen, at] += error[chosen, at] - 1
-            back[own] += weight.T @ self.rows[rows, 2 * SIZE:3 * SIZE]
-            gradient[rows, 2 * SIZE:3 * SIZE] = weight @ hidden[own]
-            gradient[rows, -1] = weight.sum(axis=1)
-        for before, columns in ((two, slice(0, SIZE)), (one, slice(SIZE, 2 * SIZE))):
-            cells = (before[:, None] * SIZE + np.arange(SIZE)).ravel()
-            gradient[:UNITS, columns] = np.bincount(cells, back.ravel(), UNITS * SIZE).reshape(UNITS, SIZE)
+        draws = np.exp(self.noise[:, None]) * np.float32(noise)
+        follow = np.ascontiguousarray(self.rows[:, 2 * SIZE:])
+        against, pull = -follow, follow * draws
+        against[:, -1] += np.log(draws[:, 0])
+        once, table = 1 / draws[:, 0], np.empty((BLOCK, SIDE), np.float32)
+        with np.errstate(over="ignore"):  # such choices are surely noise
+            for own, rows, chosen in self.choices(units):
+                error = np.matmul(hidden[own], against[rows].T, out=table[:len(chosen)])
+                np.exp(error, out=error)
+                error += 1
+                np.reciprocal(error, out=error)  # taken for data, not noise; counts once a draw
+                flat = error.ravel()
+                right = flat[chosen]
+                flat[chosen] = right + (right - 1) * once[rows].take(chosen & (SIDE - 1))
+                back[own] += error @ pull[rows]
+                gradient[rows, 2 * SIZE:] += error.T @ hidden[own]
+        gradient[:, 2 * SIZE:] *= draws
+        back = np.ascontiguousarray(back.T[:SIZE])
+        gradient[:UNITS, :2 * SIZE] = np.array([np.bincount(before, values, UNITS) for before in (two, one) for values in back]).T
         squares += gradient * gradient
-        self.rows -= rate * gradient / np.sqrt(squares)
+        gradient /= np.sqrt(squares)
+        gradient *= rate
+        self.rows -= gradient
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, text_col: str = "text", rounds: int = 2,
-          share: float = 0.25) -> Model:
-    """A model trained on ``share`` of all tokens of ``docs`` in each round; ``counts`` are those of the units."""
-    model = Model(counts)
+          share: float = 0.5) -> Model:
+    """A model trained on every token of ``docs``; ``counts`` are those of the units.
+
+    Each round takes a ``share`` of the texts, dealt by their hash: 1, 1/2, 1/3
+    and so on, but not so few that a text would have no round.
+    """
+    model, deals = Model(counts), round(1 / share)
+    if deals > rounds:
+        raise ValueError(f"{rounds} rounds with a share of {share} each leave out texts")
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
 
     def run(batches):
         from pyspark import TaskContext
@@ -173,10 +220,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, text_col:
             for _, hashes, tails, bounds in tokens(batch.column(0).to_pylist()):
                 units, _ = vocabulary.look_up(hashes, tails)
                 two, one = contexts(units, bounds)
-                order = pick.permutation(len(units))[:int(np.ceil(len(units) * share))]
-                seen += np.bincount(units[order], minlength=UNITS)
-                for at in range(0, len(order), BATCH):
-                    step = order[at:at + BATCH]
+                order, size = pick.permutation(len(units)), min(max(BATCH, seen.sum() // 16), 4 * BATCH)
+                seen += np.bincount(units, minlength=UNITS)
+                for at in range(0, len(order), size):
+                    step = order[at:at + size]
                     own.learn(two[step], one[step], units[step], squares)
         weight = np.r_[seen, seen.reshape(SIDE, SIDE).sum(axis=1)]
         at = np.flatnonzero(weight)
@@ -185,7 +232,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, text_col:
 
     for turn in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(model)
-        found = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "place long, weight double, vector array<double>")
+        found = (texts.where(F.pmod(F.xxhash64("text"), F.lit(deals)) == turn % deals).mapInArrow(run, "place long, weight double, vector array<double>")
                  .groupBy("place").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("weight"))).alias("vector"))
                  .toPandas())  # one row a unit or class at most
         if len(found):
@@ -221,14 +268,14 @@ class Scorer:
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", keep: list[str] | None = None,
-                rounds: int = 2, share: float = 0.25) -> DataFrame:
+                rounds: int = 2, share: float = 0.5) -> DataFrame:
     """Log10 probability of every text under a model learned from all ``training`` texts.
 
     Returns ``row`` (the ``keep`` columns, by default all), ``n_tokens`` (words
     and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed frequencies alone) and ``score`` (the model).
-    The model trains on a ``share`` of all tokens in each of its ``rounds``;
-    corpora of a few megabytes gain from more of both.
+    The model trains on a ``share`` of the texts in each of its ``rounds``, and
+    on every text at least once; corpora of a few megabytes gain from more of both.
     Null and empty texts are one end token.  Without training texts every
     token is unknown.
     """
@@ -238,7 +285,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", ke
     common = words.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()  # bounded by COMMON rows
     hashes, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     ends = counts[hashes == END].sum() if len(counts) else 0
-    vocabulary = Vocabulary(hashes[hashes != END], counts[hashes != END])
+    vocabulary = Vocabulary(hashes[hashes != END], counts[hashes != END], ends)
     named = common[hashes != END][:UNITS - TAILS - 1]
     every = words.where(F.col("word") != int(END)).groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
     n, v = np.zeros(TAILS, np.int64), np.zeros(TAILS, np.int64)
@@ -246,8 +293,6 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", ke
     n -= np.bincount(named["tail"], named["n"], TAILS).astype(np.int64)  # named words don't count for the units that others share
     mass = n + 0.5 * (v - np.bincount(named["tail"], minlength=TAILS) + 1)  # one unseen word a unit
     model = train(training, vocabulary, np.r_[ends, named["n"], np.zeros(UNITS - TAILS - 1 - len(named)), n], text_col, rounds, share)
-    vocabulary.words = np.r_[END, vocabulary.words]  # the smallest hash, so the order holds
-    vocabulary.counts, vocabulary.units = np.r_[ends, vocabulary.counts], np.r_[0, vocabulary.units]
     scorer = spark.sparkContext.broadcast(Scorer(vocabulary, model, np.log10(mass)))
     parts = materialize(map_texts(docs, lambda texts: scorer.value(texts),
                                   "n_tokens long, n_known long, logs double, score double, rare array<long>", text_col, keep)

@@ -1,6 +1,7 @@
 """The log-bilinear model: normalised probabilities, held-out gain over word frequencies, and counts of rare words."""
 
 import numpy as np
+import pytest
 
 from cuespark.llm import logbilinear as model
 
@@ -42,3 +43,15 @@ def test_base_scores_against_plain_counts(spark):
         expected = sum(np.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert np.isclose(found[own].base_score, expected)
         assert (found[own].n_tokens, found[own].n_known, found[own].train_tokens) == (len(words), sum(w in counts for w in words), total)
+
+
+def test_every_text_is_learned_from(spark):
+    """Each word stands in one text only, so a text left out leaves its words' vectors as they were."""
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(" ".join(words[i:i + 3]),) for i in range(0, 300, 3)], "text string").coalesce(2)
+    _, hashes, _, _ = next(model.tokens([" ".join(words)]))
+    counts = np.r_[100, np.ones(300), np.zeros(model.UNITS - 301)]
+    found = model.train(docs, model.Vocabulary(hashes[:-1], np.ones(300, np.int64), 100), counts)
+    assert (found.rows[:301] != model.Model(counts).rows[:301]).any(axis=1).all()
+    with pytest.raises(ValueError, match="leave out texts"):
+        model.train(docs, None, counts, rounds=2, share=0.25)
