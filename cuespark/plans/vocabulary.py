@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import deliveries as D
 from ..operators import vocabulary as V
 from ..operators.study import study_rounds
-from ..session import materialize, new_output_dir
+from ..session import in_short_tasks, materialize, new_output_dir
 from ..sources import index_store
 from ..sources.srt import read_srt as parse_deliveries
 from ..sources.srt import render_srt, write_srt_files
@@ -165,10 +165,11 @@ def extend_index(spark: SparkSession, root: str, load: DataFrame, paths: DataFra
     state = (stored["lemmas"].join(removed, "lemma", "left")
              .withColumn("frequency", F.col("frequency") - F.coalesce("removed", F.lit(0)))
              .withColumn("n_cues", F.col("n_cues") - F.coalesce("_cues", F.lit(0))).select(*V.LEMMA_COLUMNS))
-    added = materialize(V.lemma_frequency(links).withColumnRenamed("frequency", "added"), "added-links")
+    batch = materialize(V.lemma_stats(links, seed), "load-lemmas")
+    added = batch.select("lemma", F.col("frequency").alias("added"))
     changed = added.join(removed.drop("_cues"), "lemma", "full_outer")
     if not (added.isEmpty() and replaced.isEmpty()):
-        lemmas = materialize(V.upsert_lemmas(state, links, seed), "lemmas")
+        lemmas = materialize(V.merge_lemmas(state, batch), "lemmas")
         subtitles = idx.subtitles.withColumn("subtitle_id", F.col("subtitle_id") + top[0])
         index_store.store_index(spark, root, subtitles, V.link_table(links, lemmas), lemmas, mode="extend", removed=replaced)
     return changed
@@ -194,6 +195,7 @@ def plan_study_order(spark: SparkSession, tables_dir: str, n: int = 2000) -> Dat
 UPDATE_CUT = "2026-04-28 00:00:00"
 
 
+@in_short_tasks
 def update_vocabulary_index(spark: SparkSession, tables_dir: str, cut: str = UPDATE_CUT, out_dir: str | None = None,
                             seed: int = V.DEFAULT_SEED) -> DataFrame:
     """Whole job: store the index of deliveries received before ``cut``, then fold in those received from then on.
@@ -225,6 +227,7 @@ def _store_current(spark: SparkSession, root: str, t: Tables, mode: str, seed: i
     index_store.store_index(spark, root, idx.subtitles, idx.links, idx.lemmas, mode=mode)
 
 
+@in_short_tasks
 def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            mode: str = "reset", seed: int = V.DEFAULT_SEED) -> DataFrame:
     """Whole job: current deliveries to the stored index; returns the committed lemma table.
@@ -240,6 +243,7 @@ def build_vocabulary_index(spark: SparkSession, tables_dir: str, out_dir: str |
     return index_store.read_index(spark, os.path.join(out_dir, "index"))["lemmas"].select(*V.LEMMA_COLUMNS)
 
 
+@in_short_tasks
 def store_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "reset") -> DataFrame:
     """Store the index of the current deliveries and report the committed row counts."""
     out_dir = out_dir or new_output_dir(spark, "store-index")
