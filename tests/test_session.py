@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuespark.operators import deliveries as D
 from cuespark.operators.glossary import translation_probabilities
-from cuespark.plans import vocabulary
+from cuespark.plans import library, vocabulary
 from cuespark.session import checkpoint_root, in_short_tasks
 
 
@@ -45,6 +45,13 @@ def test_update_counts_the_words_of_a_load_once(spark, sf_tiny, scratch):
     assert [len(_tables(spark, label) - old) for label, old in zip(labels, before)] == [0, 1, 2]
 
 
+def test_library_stores_its_cues_once(spark, sf_tiny, scratch):
+    labels = ("delivered-cues-", "heard-cues-", "library-cues-", "cues-")
+    before = [_tables(spark, label) for label in labels]
+    library.process_library(spark, sf_tiny, scratch)
+    assert [len(_tables(spark, label) - old) for label, old in zip(labels, before)] == [1, 1, 0, 0]
+
+
 def test_unusable_deliveries_are_those_that_validation_rejects(spark):
     # Invented deliveries: one cue, none, white space only, a block without a time line, and a repeat of that.
     texts = ["1\n00:00:01,000 --> 00:00:02,000\nHi", "", " \r\n\n", "1\nno time\n\nmore", "1\nno time\n\nmore"]
